@@ -31,7 +31,10 @@ _HIGH_BYTE = "(?i)%[89a-f][0-9a-f]"
 def decodable(text: Column) -> Column:
     """True when ``text`` percent-decodes to valid UTF-8 (null stays null)."""
     leftover = F.regexp_replace(text, _UTF8_ESCAPED, "")
-    return ~text.rlike(_MALFORMED) & ~leftover.rlike(_HIGH_BYTE)
+    checked = ~text.rlike(_MALFORMED) & ~leftover.rlike(_HIGH_BYTE)
+    # Most values hold no escape at all: skip the regular expressions for them.
+    return F.when(text.isNull(), F.lit(None).cast("boolean")).when(~text.contains("%"), F.lit(True)) \
+        .otherwise(checked)
 
 
 def strict_url_decode(text: Column) -> Column:

@@ -19,24 +19,25 @@ BEACON_KEYS = ("url", "urlname", "title", "chset", "scr", "col", "lg", "je", "ce
                "ref", "uagent", "stat_uv", "stat_ss")
 
 
-def _named(name: str):
-    return lambda x: x["k"] == F.lit(name)
-
-
 def beacons_to_lines(requests: DataFrame, query: str = "query", addr: str = "remote_addr",
                      keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """One pipe-joined line per request whose values decode; null queries skipped.
 
     Each piece of the query is split once at its first '='; the first piece of
     each known name wins and a missing name gives ''.  Decoded '|' becomes
-    '%7C' so a value can never shift the fields of the line.
+    '%7C' so a value can never shift the fields of the line.  The names and
+    values of the pieces are computed once per request as two arrays; each
+    tracker name is then one ``array_position`` lookup.
     """
-    pairs = F.transform(split_all(F.col(query), "&"), lambda p: F.struct(
-        F.substring_index(p, "=", 1).alias("k"),
-        F.when(p.contains("="), F.regexp_extract(p, r"(?s)\A[^=]*=(.*)\z", 1)).otherwise(F.lit("")).alias("v")))
-    raw = [F.coalesce(part(F.filter(pairs, _named(k)), 0)["v"], F.lit("")) for k in BEACON_KEYS]
-    df = requests.where(F.col(query).isNotNull()).select(
-        *keep, F.col(addr).alias("_addr"), F.array(*raw).alias("_raw"))
+    pieces = split_all(F.col(query), "&")
+    names = F.transform(pieces, lambda p: F.substring_index(p, "=", 1))
+    values = F.transform(pieces, lambda p: F.when(F.instr(p, "=") > 0, F.substr(p, F.instr(p, "=") + 1))
+                         .otherwise(F.lit("")))
+    split = (requests.where(F.col(query).isNotNull())
+             .select(*keep, F.col(addr).alias("_addr"), names.alias("_names"), values.alias("_values")))
+    raw = [F.coalesce(F.get(F.col("_values"), F.array_position(F.col("_names"), F.lit(k)).cast("int") - 1),
+                      F.lit("")) for k in BEACON_KEYS]
+    df = split.select(*keep, "_addr", F.array(*raw).alias("_raw"))
     ok = F.forall(F.col("_raw"), lambda v: decodable(v))
     decoded = F.transform(F.col("_raw"), lambda v: F.replace(F.try_url_decode(v), F.lit("|"), F.lit("%7C")))
     line = F.concat(F.array_join(decoded, "|"), F.lit("|"), F.col("_addr"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import collector, hits as H, metrics
 from clickflow.session import work_path
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, spread
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "beacon_requests")
+    return spread(read_table(spark, data_dir, "beacon_requests"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -26,3 +26,16 @@ def select_columns(spark: SparkSession, table: str, columns: list[str]) -> DataF
     else:
         df = spark.table(table)
     return df.select(*columns)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields too few partitions.
+
+    Row-wise parsing and decoding are CPU-bound; a small input stored as one
+    Parquet row group would otherwise run in a single task.  Large inputs split
+    into many partitions already and are returned unchanged (no shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
