@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 
 def utf8_text(v: Column) -> Column:
-    return F.decode(v, "UTF-8")
+    """The bytes as text when they are valid UTF-8, else null."""
+    text = v.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def be_int64(v: Column) -> Column:

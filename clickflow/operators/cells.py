@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.cellbytes import utf8_text
 from clickflow.operators.prefix import running_before
 from clickflow.operators.topn import top_n
 
@@ -41,9 +42,21 @@ def _row_markers(cells: DataFrame) -> DataFrame:
             .groupBy("row_key").agg(F.max("ts").alias("_row_del_ts")))
 
 
+def _join_column_markers(puts: DataFrame, markers: DataFrame) -> DataFrame:
+    """Left-join each put to its coordinate's latest column marker time.
+
+    Null family or qualifier names are part of the coordinate (null-safe
+    equality), as in every grouping by coordinate.
+    """
+    m = markers.select(*[F.col(c).alias(f"_m_{c}") for c in COORD], "_col_del_ts")
+    cond = ((puts["row_key"] == m["_m_row_key"]) & puts["family"].eqNullSafe(m["_m_family"])
+            & puts["qualifier"].eqNullSafe(m["_m_qualifier"]))
+    return puts.join(m, cond, "left").drop(*[f"_m_{c}" for c in COORD])
+
+
 def without_column_deletes(cells: DataFrame) -> DataFrame:
     """Puts not hidden by a column marker (row markers ignored)."""
-    j = _puts(cells).join(_column_markers(cells), COORD, "left")
+    j = _join_column_markers(_puts(cells), _column_markers(cells))
     return j.where(F.col("_col_del_ts").isNull() | (F.col("ts") > F.col("_col_del_ts"))).drop("_col_del_ts")
 
 
@@ -55,8 +68,7 @@ def without_row_deletes(cells: DataFrame) -> DataFrame:
 
 def live_puts(cells: DataFrame) -> DataFrame:
     """Puts hidden by no marker of either kind; all puts kept, equal ts included."""
-    j = (_puts(cells)
-         .join(_column_markers(cells), COORD, "left")
+    j = (_join_column_markers(_puts(cells), _column_markers(cells))
          .join(_row_markers(cells), "row_key", "left"))
     alive = ((F.col("_col_del_ts").isNull() | (F.col("ts") > F.col("_col_del_ts")))
              & (F.col("_row_del_ts").isNull() | (F.col("ts") > F.col("_row_del_ts"))))
@@ -157,12 +169,17 @@ def count_rows(cells: DataFrame) -> DataFrame:
     return live_puts(cells).agg(F.count_distinct("row_key").alias("row_count"))
 
 
+def column_name() -> Column:
+    """'family:qualifier', a null part written as empty."""
+    return F.concat(F.coalesce("family", F.lit("")), F.lit(":"), F.coalesce("qualifier", F.lit("")))
+
+
 def row_maps(current: DataFrame) -> DataFrame:
     """One row per row_key: map of 'family:qualifier' to current value, and its size.
 
     The map is the output itself, so its size is the row's column count.
     """
-    entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("k"), F.col("value").alias("v"))
+    entry = F.struct(column_name().alias("k"), F.col("value").alias("v"))
     return (current.groupBy("row_key")
             .agg(F.map_from_entries(F.collect_list(entry)).alias("columns"))
             .withColumn("column_count", F.size("columns").cast("int")))
@@ -251,7 +268,7 @@ def append_values(cells: DataFrame, edits: DataFrame) -> DataFrame:
     tails = (applying.groupBy(*COORD)
              .agg(F.expr("listagg(coalesce(fragment, ''), '') WITHIN GROUP (ORDER BY seq)").alias("_tail")))
     return (base.join(tails, COORD, "left")
-            .select(*COORD, F.concat(F.coalesce(F.decode("base_value", "UTF-8"), F.lit("")),
+            .select(*COORD, F.concat(F.coalesce(utf8_text(F.col("base_value")), F.lit("")),
                                      F.coalesce("_tail", F.lit(""))).alias("value")))
 
 

@@ -149,7 +149,7 @@ def relabel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_cell_values(spark: SparkSession, data_dir: str, max_length: int = 64) -> DataFrame:
     """Current values decoded per column converter, text cut to ``max_length`` characters."""
     cur = C.current_versions(_cells(spark, data_dir))
-    column = F.concat_ws(":", "family", "qualifier")
+    column = C.column_name()
     text = CONVERTERS["text"](F.col("value"))
     for name, conv in COLUMN_CONVERTERS.items():
         text = F.when(column == name, CONVERTERS[conv](F.col("value")).cast("string")).otherwise(text)
@@ -176,7 +176,8 @@ WITH live AS (
   SELECT p.* FROM cells p
   WHERE p.op = 'put'
     AND NOT EXISTS (SELECT 1 FROM cells m WHERE m.op = 'delete_column' AND m.row_key = p.row_key
-                    AND m.family = p.family AND m.qualifier = p.qualifier AND m.ts >= p.ts)
+                    AND m.family IS NOT DISTINCT FROM p.family AND m.qualifier IS NOT DISTINCT FROM p.qualifier
+                    AND m.ts >= p.ts)
     AND NOT EXISTS (SELECT 1 FROM cells m WHERE m.op = 'delete_row' AND m.row_key = p.row_key AND m.ts >= p.ts)
 ), versions AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -192,7 +193,8 @@ WITH live AS (
 APPLY_COLUMN_DELETES_SQL = """
 SELECT row_key, family, qualifier, ts, seq, value FROM cells p WHERE op = 'put'
   AND NOT EXISTS (SELECT 1 FROM cells m WHERE m.op = 'delete_column' AND m.row_key = p.row_key
-                  AND m.family = p.family AND m.qualifier = p.qualifier AND m.ts >= p.ts)
+                  AND m.family IS NOT DISTINCT FROM p.family AND m.qualifier IS NOT DISTINCT FROM p.qualifier
+                  AND m.ts >= p.ts)
 """
 
 APPLY_ROW_DELETES_SQL = """
@@ -213,7 +215,7 @@ WHERE rank <= 5
 """
 
 GET_CELL_ROWS_SQL = LIVE_SQL + """
-SELECT row_key, map_from_entries(list(struct_pack(k := family || ':' || qualifier, v := value))) AS columns
+SELECT row_key, map_from_entries(list(struct_pack(k := coalesce(family, '') || ':' || coalesce(qualifier, ''), v := value))) AS columns
 FROM cur WHERE row_key IN (SELECT row_key FROM cell_edits) GROUP BY row_key
 """
 
@@ -235,7 +237,7 @@ WHERE starts_with(row_key, '00') AND starts_with(qualifier, 't') AND value > fro
 
 PAGE_CELL_COLUMNS_SQL = LIVE_SQL + """
 SELECT row_key, family, qualifier, ts, value, CAST(position AS INTEGER) AS position FROM (
-  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY family, qualifier) - 1 AS position FROM cur)
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY family NULLS FIRST, qualifier NULLS FIRST) - 1 AS position FROM cur)
 WHERE position BETWEEN 1 AND 2
 """
 
@@ -295,7 +297,7 @@ FROM a
 
 APPEND_VALUES_SQL = _BASE_SQL.format(kind="append") + """
 SELECT b.row_key, b.family, b.qualifier,
-  coalesce(decode(b.base_value), '') || coalesce((SELECT string_agg(coalesce(e.fragment, ''), '' ORDER BY e.seq) FROM cell_edits e
+  coalesce(try(decode(b.base_value)), '') || coalesce((SELECT string_agg(coalesce(e.fragment, ''), '' ORDER BY e.seq) FROM cell_edits e
     WHERE e.kind = 'append' AND e.row_key = b.row_key AND e.family = b.family AND e.qualifier = b.qualifier
       AND (b.base_seq IS NULL OR e.seq > b.base_seq)), '') AS value
 FROM base b
@@ -315,18 +317,18 @@ FROM cells
 
 DECODE_CELL_VALUES_SQL = LIVE_SQL + """
 SELECT row_key, family, qualifier, left(CASE
-  WHEN family || ':' || qualifier IN ('stat:pv', 'stat:visits') THEN
+  WHEN coalesce(family, '') || ':' || coalesce(qualifier, '') IN ('stat:pv', 'stat:visits') THEN
     CASE WHEN octet_length(value) = 8 THEN CAST(CAST(CAST(('0x' || hex(value)) AS UBIGINT) AS HUGEINT)
       - CASE WHEN CAST(('0x' || hex(value)) AS UBIGINT) >= 9223372036854775808 THEN CAST(18446744073709551616 AS HUGEINT) ELSE 0 END AS VARCHAR) END
-  WHEN family || ':' || qualifier = 'stat:score' THEN
+  WHEN coalesce(family, '') || ':' || coalesce(qualifier, '') = 'stat:score' THEN
     CASE WHEN octet_length(value) = 4 THEN CAST(CAST(('0x' || hex(value)) AS BIGINT)
       - CASE WHEN CAST(('0x' || hex(value)) AS BIGINT) >= 2147483648 THEN 4294967296 ELSE 0 END AS VARCHAR) END
-  ELSE decode(value) END, 64) AS text
+  ELSE try(decode(value)) END, 64) AS text
 FROM cur
 """
 
 CURRENT_CELL_ROWS_SQL = LIVE_SQL + """
-SELECT row_key, map_from_entries(list(struct_pack(k := family || ':' || qualifier, v := value))) AS columns,
+SELECT row_key, map_from_entries(list(struct_pack(k := coalesce(family, '') || ':' || coalesce(qualifier, ''), v := value))) AS columns,
        CAST(count(*) AS INTEGER) AS column_count
 FROM cur GROUP BY row_key
 """
