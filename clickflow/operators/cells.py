@@ -185,6 +185,40 @@ def row_maps(current: DataFrame) -> DataFrame:
             .withColumn("column_count", F.size("columns").cast("int")))
 
 
+def get_rows(cells: DataFrame, keys: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current columns of each key in ``keys`` (a one-column table of row keys).
+
+    Absent keys give no row.  ``columns`` optionally limits the map to
+    'family:qualifier' names.  The key table is semi-joined (a broadcast when
+    adaptive execution measures it small).
+    """
+    current = current_versions(cells).join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    if columns:
+        current = current.where(column_name().isin(*columns))
+    return row_maps(current).select("row_key", "columns")
+
+
+def filter_cells(versions: DataFrame, predicate: Column) -> DataFrame:
+    """Versions satisfying a cell predicate (prefixes, comparisons, timestamp lists)."""
+    return versions.where(predicate)
+
+
+def decode_values(current: DataFrame, converters: dict[str, object], default, max_length: int | None) -> DataFrame:
+    """Decode each version's bytes with the converter of its 'family:qualifier'.
+
+    ``converters`` maps column names to Column -> Column functions; other
+    columns use ``default``.  Text longer than ``max_length`` characters keeps
+    its first ``max_length``.
+    """
+    name = column_name()
+    text = default(F.col("value")).cast("string")
+    for column, conv in converters.items():
+        text = F.when(name == F.lit(column), conv(F.col("value")).cast("string")).otherwise(text)
+    if max_length is not None:
+        text = F.substring(text, 1, max_length)
+    return current.withColumn("text", text)
+
+
 def filter_by_labels(versions: DataFrame, auths: list[str]) -> DataFrame:
     """Unlabelled versions, and those with an inner label list fully held in ``auths``."""
     held = F.array(*[F.lit(a) for a in auths]) if auths else F.array().cast("array<string>")

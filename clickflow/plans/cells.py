@@ -48,9 +48,7 @@ def raw_cell_versions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 
 def get_cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point lookups: current columns of each key of a key table (here: edited rows)."""
-    keys = _edits(spark, data_dir).select("row_key").distinct()
-    current = C.current_versions(_cells(spark, data_dir)).join(keys, "row_key", "left_semi")
-    return C.row_maps(current).select("row_key", "columns")
+    return C.get_rows(_cells(spark, data_dir), _edits(spark, data_dir).select("row_key"))
 
 
 def select_cell_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def filter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     v = C.live_versions(_cells(spark, data_dir))
     cond = (F.col("row_key").startswith("00") & F.col("qualifier").startswith("t")
             & (F.col("value") > F.lit(bytearray(b"h"))))
-    return v.where(cond).select("row_key", "family", "qualifier", "ts", "value")
+    return C.filter_cells(v, cond).select("row_key", "family", "qualifier", "ts", "value")
 
 
 def page_cell_columns(spark: SparkSession, data_dir: str, limit: int = 2, offset: int = 1) -> DataFrame:
@@ -148,12 +146,9 @@ def relabel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_cell_values(spark: SparkSession, data_dir: str, max_length: int = 64) -> DataFrame:
     """Current values decoded per column converter, text cut to ``max_length`` characters."""
-    cur = C.current_versions(_cells(spark, data_dir))
-    column = C.column_name()
-    text = CONVERTERS["text"](F.col("value"))
-    for name, conv in COLUMN_CONVERTERS.items():
-        text = F.when(column == name, CONVERTERS[conv](F.col("value")).cast("string")).otherwise(text)
-    return cur.select("row_key", "family", "qualifier", F.substring(text, 1, max_length).alias("text"))
+    converters = {column: CONVERTERS[kind] for column, kind in COLUMN_CONVERTERS.items()}
+    out = C.decode_values(C.current_versions(_cells(spark, data_dir)), converters, CONVERTERS["text"], max_length)
+    return out.select("row_key", "family", "qualifier", "text")
 
 
 def current_cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
