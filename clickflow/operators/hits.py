@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.logline import parsed_columns
+from clickflow.functions.logline import hit_columns, is_valid, parsed_columns, rejection_reason
 from clickflow.functions.text import digits_to_long, part, split_all, utc_date
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
@@ -28,10 +28,13 @@ def parse_messages(messages: DataFrame, keep: list[str] = MESSAGE_ID,
 
 
 def valid_hits(messages: DataFrame, keep: list[str] = MESSAGE_ID, value: str = "value") -> DataFrame:
-    """Valid hits of every message, copies not merged (for distinct-based work)."""
-    return (parse_messages(messages, keep, value)
-            .where(F.col("reason").isNull())
-            .drop("reason"))
+    """Valid hits of every message, copies not merged (for distinct-based work).
+
+    The filter is one regular-expression scan of the line; fields are cut
+    only for the rows that pass.
+    """
+    cols = hit_columns(F.col(value))
+    return messages.where(is_valid(F.col(value))).select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def parse_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,
@@ -48,9 +51,8 @@ def parse_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,
 def rejected_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,
                        value: str = "value") -> DataFrame:
     """Quarantine rows: every distinct invalid message with the first failing reason."""
-    parsed = parse_messages(messages.select(*ids, value).withColumn("_raw", F.col(value)),
-                            ids + ["_raw"], value)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*ids, F.col("_raw").alias("value"), "reason")
+    v = F.col(value)
+    bad = messages.where(~is_valid(v)).select(*ids, v.alias("value"), rejection_reason(v).alias("reason"))
     return distinct_messages(bad, ids)
 
 

@@ -163,16 +163,14 @@ def report_day_in_zone(spark: SparkSession, data_dir: str, tz: str = "Asia/Shang
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed client attributes of each hit."""
     msgs = H.distinct_messages(_messages(spark, data_dir).select(*IDS, "value"))
-    valid = H.parse_messages(msgs.withColumn("_line", F.col("value")), [*IDS, "_line"])
-    valid = valid.where(F.col("reason").isNull())
+    valid = H.valid_hits(msgs.withColumn("_line", F.col("value")), [*IDS, "_line"])
     return valid.select(*IDS, *client.profile_columns(F.col("_line")))
 
 
 def site_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hosts of page and referrer URLs with their site domain."""
     msgs = _messages(spark, data_dir).select(*IDS, "value")
-    valid = H.parse_messages(msgs.withColumn("_ref", field(F.col("value"), REF)), [*IDS, "_ref"])
-    valid = valid.where(F.col("reason").isNull())
+    valid = H.valid_hits(msgs.withColumn("_ref", field(F.col("value"), REF)), [*IDS, "_ref"])
     urls = valid.select(F.explode(F.array(F.col("url"), F.col("_ref"))).alias("u"))
     hosts = urls.select(domains.url_host(F.col("u")).alias("host")).where(F.col("host") != "").distinct()
     return hosts.select("host", domains.site_domain(F.col("host")).alias("site_domain"))
