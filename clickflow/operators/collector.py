@@ -7,7 +7,9 @@ cut it at '&' and keep each piece's value by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.cookies import cookie_value, session_cookie_columns
@@ -27,7 +29,8 @@ def beacons_to_lines(requests: DataFrame, query: str = "query", addr: str = "rem
     each known name wins and a missing name gives ''.  Decoded '|' becomes
     '%7C' so a value can never shift the fields of the line.  The names and
     values of the pieces are computed once per request as two arrays; each
-    tracker name is then one ``array_position`` lookup.
+    tracker name is then one ``array_position`` lookup, and the decoding is
+    plain column expressions.
     """
     pieces = split_all(F.col(query), "&")
     names = F.transform(pieces, lambda p: F.substring_index(p, "=", 1))
@@ -35,13 +38,19 @@ def beacons_to_lines(requests: DataFrame, query: str = "query", addr: str = "rem
                          .otherwise(F.lit("")))
     split = (requests.where(F.col(query).isNotNull())
              .select(*keep, F.col(addr).alias("_addr"), names.alias("_names"), values.alias("_values")))
-    raw = [F.coalesce(F.get(F.col("_values"), F.array_position(F.col("_names"), F.lit(k)).cast("int") - 1),
-                      F.lit("")) for k in BEACON_KEYS]
-    df = split.select(*keep, "_addr", F.array(*raw).alias("_raw"))
-    ok = F.forall(F.col("_raw"), lambda v: decodable(v))
-    decoded = F.transform(F.col("_raw"), lambda v: F.replace(F.try_url_decode(v), F.lit("|"), F.lit("%7C")))
-    line = F.concat(F.array_join(decoded, "|"), F.lit("|"), F.col("_addr"))
-    return df.where(ok).select(*keep, line.alias("line"))
+    raw = split.select(*keep, "_addr", *[
+        F.coalesce(F.get(F.col("_values"), F.array_position(F.col("_names"), F.lit(k)).cast("int") - 1),
+                   F.lit("")).alias(f"_v{i}") for i, k in enumerate(BEACON_KEYS)])
+    cols = [F.col(f"_v{i}") for i in range(len(BEACON_KEYS))]
+    ok = reduce(lambda x, y: x & y, [decodable(c) for c in cols])
+    decoded = [F.replace(F.try_url_decode(c), F.lit("|"), F.lit("%7C")) for c in cols]
+    line = F.concat_ws("|", *decoded, F.col("_addr"))
+    return raw.where(ok).select(*keep, line.alias("line"))
+
+
+# One '&'-delimited piece (never the empty tail of the text): its value when
+# the piece is ``name=value=*`` with a non-empty value free of '=', else nothing.
+_POSITIONAL_PIECE = r"(?!\z)(?:[^=&]*=([^=&]+)=*|[^&]*)(?:&|\z)"
 
 
 def beacons_to_lines_positional(requests: DataFrame, query: str = "query", addr: str = "remote_addr",
@@ -49,16 +58,17 @@ def beacons_to_lines_positional(requests: DataFrame, query: str = "query", addr:
     """The servlet's rule: decode the whole query, then cut and keep values by position.
 
     A decoded '&' or '=' inside a value shifts or blanks later fields.  The
-    value of a piece is group 1 of ``^[^=]*=([^=]+)=*$``, else ''.
+    value of a piece is group 1 of ``^[^=]*=([^=]+)=*$``, else ''; trailing
+    empty pieces are dropped.  Each piece becomes ``value|`` in one
+    ``regexp_replace`` pass, and the address follows.
     """
     decoded = strict_url_decode(F.col(query))
     trimmed = F.regexp_replace(decoded, r"&+\z", "")
-    pieces = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(split_all(trimmed, "&"))
-    values = F.transform(pieces, lambda p: F.concat(F.regexp_extract(p, r"\A[^=]*=([^=]+)=*\z", 1), F.lit("|")))
+    values = F.regexp_replace(trimmed, _POSITIONAL_PIECE, "$1|")
     return (requests.where(F.col(query).isNotNull())
             .select(*keep, decoded.alias("_decoded"), F.col(addr).alias("_addr"), values.alias("_values"))
             .where(F.col("_decoded").isNotNull())
-            .select(*keep, F.concat(F.array_join("_values", ""), F.col("_addr")).alias("line")))
+            .select(*keep, F.concat(F.col("_values"), F.col("_addr")).alias("line")))
 
 
 def cookie_identity(requests: DataFrame, cookie: str = "cookie",

@@ -56,6 +56,31 @@ def rejected_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,
     return distinct_messages(bad, ids)
 
 
+def parse_once(messages: DataFrame, ids: list[str] = MESSAGE_ID, value: str = "value") -> DataFrame:
+    """Every message parsed once: ``_ok``, the hit columns of valid lines, and the
+    raw text and reason of invalid ones (null otherwise).
+
+    Jobs that both quarantine and aggregate persist this narrow frame instead
+    of reading and parsing the raw topic twice; the raw text is kept only for
+    the few invalid lines.
+    """
+    v = F.col(value)
+    ok = is_valid(v)
+    cols = hit_columns(v)
+    return messages.select(*ids, ok.alias("_ok"), *[F.when(ok, c).alias(n) for n, c in cols.items()],
+                           F.when(~ok, v).alias("value"), F.when(~ok, rejection_reason(v)).alias("reason"))
+
+
+def quarantine_of(parsed: DataFrame, ids: list[str] = MESSAGE_ID) -> DataFrame:
+    """Distinct invalid messages of a ``parse_once`` frame."""
+    return distinct_messages(parsed.where(~F.col("_ok")).select(*ids, "value", "reason"), ids)
+
+
+def hits_of(parsed: DataFrame, ids: list[str] = MESSAGE_ID) -> DataFrame:
+    """Valid hits (copies not merged) of a ``parse_once`` frame."""
+    return parsed.where(F.col("_ok")).select(*ids, *HIT_COLUMNS)
+
+
 def with_hit_key(hits: DataFrame, suffix: str = "kafka_offset", name: str = "row_key") -> DataFrame:
     """Add the time-first key ``sstime_uvid_ssid_cip_n``, ``n = suffix mod 100``.
 

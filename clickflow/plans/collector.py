@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,20 @@ def beacons_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: requests -> lines -> hits -> the five daily metrics.
 
     Lines that are not valid hits go to a quarantine; each request is one hit
-    (its id stands in for the message position).
+    (its id stands in for the message position).  Requests are decoded once;
+    the parsed lines are persisted for the quarantine and the report, which is
+    written and read back.
     """
-    lines = collector.beacons_to_lines(_requests(spark, data_dir))
     ids = ["request_id"]
-    H.rejected_log_lines(lines, ids, "line").write.mode("overwrite").parquet(
-        work_path(spark, "tables", "beacon_quarantine"))
-    return metrics.daily_metrics(H.valid_hits(lines, ids, "line"))
+    parsed = H.parse_once(collector.beacons_to_lines(_requests(spark, data_dir)), ids, "line")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    out = work_path(spark, "tables", "beacon_report")
+    try:
+        H.quarantine_of(parsed, ids).write.mode("overwrite").parquet(work_path(spark, "tables", "beacon_quarantine"))
+        metrics.daily_metrics(H.hits_of(parsed, ids)).coalesce(1).write.mode("overwrite").parquet(out)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(out)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

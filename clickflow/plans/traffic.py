@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +57,17 @@ def daily_report_from_messages(messages: DataFrame) -> DataFrame:
 def write_daily_report(messages: DataFrame, report_path: str, quarantine_path: str) -> None:
     """The flagship job: quarantine invalid lines and overwrite the report table.
 
-    The two outputs read the topic separately; each read prunes to the columns
-    it needs.  The report is one small file per run.
+    The topic is read and parsed once into a narrow frame (ids, hit fields,
+    raw text only for invalid lines), persisted for the two outputs.  The
+    report is one small file per run.
     """
-    H.rejected_log_lines(messages).write.mode("overwrite").parquet(quarantine_path)
-    report = daily_report_from_messages(messages)
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    parsed = H.parse_once(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        H.quarantine_of(parsed).write.mode("overwrite").parquet(quarantine_path)
+        report = metrics.daily_metrics(H.hits_of(parsed), event_key=_message_key())
+        report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    finally:
+        parsed.unpersist()
 
 
 def daily_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
