@@ -45,7 +45,9 @@ def parse_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,
     the short id, time and address fields cross the network, not the raw line.
     """
     keep = [*ids, *extra]
-    return distinct_messages(valid_hits(messages, keep, value), ids).select(*keep, *HIT_COLUMNS)
+    # Copies of a message are identical rows, so a plain distinct (a hash
+    # aggregate on the projected columns, no per-column buffers) merges them.
+    return valid_hits(messages, keep, value).select(*keep, *HIT_COLUMNS).distinct()
 
 
 def rejected_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,

@@ -10,7 +10,7 @@ from clickflow.functions import client, domains, timefn
 from clickflow.functions.logline import REF, field
 from clickflow.operators import flags, hits as H, metrics, sessions
 from clickflow.schemas import METRICS
-from clickflow.session import work_path
+from clickflow.session import checkpoint_root, work_path
 from clickflow.sources.tables import read_table
 
 IDS = H.MESSAGE_ID
@@ -25,9 +25,18 @@ def _message_key() -> F.Column:
     return F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
 
 
-def hits_of(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct valid hits of the log topic."""
-    return H.parse_log_lines(_messages(spark, data_dir), extra=extra)
+def hits_of(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), reuse: bool = False) -> DataFrame:
+    """Distinct valid hits of the log topic.
+
+    With ``reuse`` (a job that reads the hits in several branches) the hits are
+    checkpointed once to the shared checkpoint folder, so the raw topic is not
+    scanned, parsed and de-duplicated again for every branch, and lineage is cut.
+    """
+    hits = H.parse_log_lines(_messages(spark, data_dir), extra=extra)
+    if reuse:
+        checkpoint_root(spark)
+        hits = hits.checkpoint(eager=True)
+    return hits
 
 
 # --- parsing -----------------------------------------------------------------
@@ -97,14 +106,14 @@ def accumulate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit: pv = 1 and the four first-visit flags."""
-    out = flags.hit_metrics(hits_of(spark, data_dir), IDS)
+    out = flags.hit_metrics(hits_of(spark, data_dir, reuse=True), IDS)
     return out.select(*IDS, "reporttime", "sstime", "uvid", "ssid", "cip", "pv", *flags.FLAGS)
 
 
 def hit_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hit flags under half-day periods and arrival order."""
     arrival = ["kafka_ts", *IDS]
-    out = flags.as_coded_flags(hits_of(spark, data_dir, extra=("kafka_ts",)), arrival)
+    out = flags.as_coded_flags(hits_of(spark, data_dir, extra=("kafka_ts",), reuse=True), arrival)
     return out.select(*IDS, "reporttime", "period", "sstime", "pv", *flags.FLAGS)
 
 
@@ -115,13 +124,13 @@ def daily_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of strictly earlier hits per visitor-day, session-day, address, visitor."""
-    out = flags.prior_hit_counts(hits_of(spark, data_dir))
+    out = flags.prior_hit_counts(hits_of(spark, data_dir, reuse=True))
     return out.select(*IDS, "prior_visitor_day", "prior_session_day", "prior_ip", "prior_visitor")
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly samples of the day's running totals."""
-    return metrics.metric_series(flags.hit_metrics(hits_of(spark, data_dir), IDS))
+    return metrics.metric_series(flags.hit_metrics(hits_of(spark, data_dir, reuse=True), IDS))
 
 
 def dashboard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +142,18 @@ def dashboard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions rebuilt from hit times (30-minute gap), logged ids ignored."""
-    out = sessions.sessionize(hits_of(spark, data_dir), IDS)
+    out = sessions.sessionize(hits_of(spark, data_dir, reuse=True), IDS)
     return out.select(*IDS, "uvid", "session_start", "hit_no")
 
 
 def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rebuilt session."""
-    return sessions.session_summaries(sessions.sessionize(hits_of(spark, data_dir), IDS), IDS)
+    return sessions.session_summaries(sessions.sessionize(hits_of(spark, data_dir, reuse=True), IDS), IDS)
 
 
 def session_hit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based position of each hit in its logged (visitor, session)."""
-    out = sessions.session_hit_numbers(hits_of(spark, data_dir), IDS)
+    out = sessions.session_hit_numbers(hits_of(spark, data_dir, reuse=True), IDS)
     return out.select(*IDS, "uvid", "ssid", "sscount", "hit_no")
 
 
