@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.cellbytes import utf8_text
 from clickflow.operators.prefix import running_before
 from clickflow.operators.topn import top_n
+from clickflow.sources.tables import broadcast_if_small
 
 COORD = ["row_key", "family", "qualifier"]
 PAYLOAD = ["seq", "value", "ttl_ms", "visibility"]
@@ -239,9 +240,11 @@ def apply_retention(versions: DataFrame, policy: DataFrame, now_ms: int) -> Data
     when it is expired and its rank exceeds ``min_versions``.  Expired: the
     family TTL (s) or the cell's own TTL (ms) has run out at ``now_ms``.
     Families without a policy keep everything.  Only the first
-    ``max_versions`` can survive, so ranking is a bounded top-n.
+    ``max_versions`` can survive, so ranking is a bounded top-n.  The policy
+    is broadcast once its row count is checked.
     """
-    p = F.broadcast(policy.select("family", "max_versions", "ttl_s", "min_versions"))
+    # One row per column family: broadcast, after checking that it is small.
+    p = broadcast_if_small(policy.select("family", "max_versions", "ttl_s", "min_versions"))
     with_policy = versions.join(p, "family", "left")
     unmanaged = with_policy.where(F.col("max_versions").isNull())
     managed = top_n(with_policy.where(F.col("max_versions").isNotNull()), COORD, [F.col("ts").desc()],
