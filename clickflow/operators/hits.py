@@ -13,8 +13,14 @@ HIT_COLUMNS = ["url", "urlname", "uvid", "ssid", "sscount", "sstime", "cip", "re
 
 
 def distinct_messages(messages: DataFrame, ids: list[str] = MESSAGE_ID) -> DataFrame:
-    """One row per message id: a redelivered copy is the same message."""
-    return messages.dropDuplicates(ids)
+    """One row per message id: a redelivered copy is the same message.
+
+    A copy is the identical record, so columns derived from it are identical
+    too: a plain ``distinct`` (a hash aggregate on the row, no per-column
+    buffers) merges copies.  Project to the needed columns first so that only
+    they are shuffled.
+    """
+    return messages.distinct()
 
 
 def parse_messages(messages: DataFrame, keep: list[str] = MESSAGE_ID,

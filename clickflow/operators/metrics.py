@@ -131,3 +131,14 @@ def recent_samples(series: DataFrame, n: int = 8) -> DataFrame:
     # A window over at most n rows.
     position = F.row_number().over(Window.orderBy("sample_time")).cast("int")
     return newest.select(position.alias("position"), "sample_time", payload.alias("payload"))
+
+
+def traffic_by(hits: DataFrame, keys: list[str]) -> DataFrame:
+    """Hits (``pv``) and distinct visitors (``uv``) per group of ``keys``.
+
+    Two grouped aggregates (first per visitor, then per group), each with a
+    map-side partial aggregate, so a hot page or visitor is folded early.
+    """
+    per_visitor = hits.groupBy(*keys, "uvid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_visitor.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("pv"),
+                                         F.count(F.lit(1)).alias("uv"))

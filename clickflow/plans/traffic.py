@@ -53,7 +53,7 @@ def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as one row per message (redelivered copies once), value untouched."""
-    return H.distinct_messages(_messages(spark, data_dir)).select(*IDS, "kafka_ts", "value")
+    return H.distinct_messages(_messages(spark, data_dir).select(*IDS, "kafka_ts", "value"))
 
 
 # --- daily report ----------------------------------------------------------------
@@ -177,9 +177,9 @@ def report_day_in_zone(spark: SparkSession, data_dir: str, tz: str = "Asia/Shang
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed client attributes of each hit."""
-    msgs = H.distinct_messages(_messages(spark, data_dir).select(*IDS, "value"))
+    msgs = _messages(spark, data_dir).select(*IDS, "value")
     valid = H.valid_hits(msgs.withColumn("_line", F.col("value")), [*IDS, "_line"])
-    return valid.select(*IDS, *client.profile_columns(F.col("_line")))
+    return H.distinct_messages(valid.select(*IDS, *client.profile_columns(F.col("_line"))))
 
 
 def site_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +193,25 @@ def site_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# --- traffic breakdowns -----------------------------------------------------------
+
+def page_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and distinct visitors per page name and UTC hour."""
+    h = hits_of(spark, data_dir).select(timefn.hour_start_timestamp(F.col("sstime")).alias("hour"),
+                                        "reporttime", "urlname", "uvid")
+    return metrics.traffic_by(h, ["hour", "reporttime", "urlname"])
+
+
+def referrer_sites_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and distinct visitors per day and referring site domain (hits with a referrer URL)."""
+    msgs = _messages(spark, data_dir).select(*IDS, "value")
+    valid = H.valid_hits(msgs.withColumn("_ref", field(F.col("value"), REF)), [*IDS, "_ref"])
+    host = domains.url_host(F.col("_ref"))
+    with_site = H.distinct_messages(
+        valid.where(host != "").select(*IDS, "reporttime", "uvid", domains.site_domain(host).alias("referrer_site")))
+    return metrics.traffic_by(with_site, ["reporttime", "referrer_site"])
+
+
 # --- reference SQL (DuckDB dialect, tables as views under their own names) ----
 # Written independently of the DataFrame code: distinct counts, NOT EXISTS and
 # correlated counts instead of the aggregations and prefix scans above.
@@ -423,3 +442,22 @@ SELECT reporttime, CAST(sum(pv) AS BIGINT) AS pv, CAST(sum(uv) AS BIGINT) AS uv,
        CAST(sum(newip) AS BIGINT) AS newip, CAST(sum(newcust) AS BIGINT) AS newcust
 FROM hm GROUP BY reporttime
 """
+
+PAGE_TRAFFIC_HOURLY_SQL = HITS_SQL + """
+SELECT make_timestamp((sstime // 3600000) * 3600000 * 1000) AS hour, reporttime, urlname,
+       count(*) AS pv, count(DISTINCT uvid) AS uv
+FROM hits GROUP BY ALL
+"""
+
+REFERRER_SITES_DAILY_SQL = HITS_SQL + """
+, h AS (SELECT reporttime, uvid, lower(regexp_extract(fields[12], '://([^/?#:]*)', 1)) AS host
+        FROM hits WHERE contains(fields[12], '://'))
+, d AS (SELECT reporttime, uvid, regexp_replace(host, '^www\\.', '') AS d FROM h WHERE host <> '')
+, s AS (SELECT reporttime, uvid, d, string_split(d, '.') AS l FROM d)
+, r AS (SELECT reporttime, uvid, CASE
+  WHEN len(l) <= 2 OR regexp_full_match(d, '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+') THEN d
+  WHEN list_contains(string_split('cat coop int museum pro travel xxx com net gov org mil edu biz info name ac co ed gv nt bj hz sh tj cq he nm ln jl hl js zj ah hb hn gd gx hi sc gz yn xz sn gs qh nx xj tw hk mo fj ha jx sd', ' '), l[-2])
+       AND regexp_full_match(l[-1], '[a-z][a-z]') THEN l[-3] || '.' || l[-2] || '.' || l[-1]
+  ELSE l[-2] || '.' || l[-1] END AS referrer_site FROM s)
+SELECT reporttime, referrer_site, count(*) AS pv, count(DISTINCT uvid) AS uv FROM r GROUP BY ALL
+"""

@@ -27,6 +27,8 @@ CASES = {
     "client_profiles": traffic.CLIENT_PROFILES_SQL,
     "site_domains": traffic.SITE_DOMAINS_SQL,
     "accumulate_report": traffic.ACCUMULATE_REPORT_SQL,
+    "page_traffic_hourly": traffic.PAGE_TRAFFIC_HOURLY_SQL,
+    "referrer_sites_daily": traffic.REFERRER_SITES_DAILY_SQL,
 }
 
 
