@@ -148,3 +148,15 @@ def test_lookup_first_needs_exact_match(spark):
     df = spark.createDataFrame([(3, "Lozu"), (1, "Lozu "), (2, "lozu"), (4, "Lozu")], "id bigint, name string")
     assert [r.id for r in lookup.lookup_first(df, "name", "Lozu", ["id"]).collect()] == [3]
     assert lookup.lookup_first(df, "name", "nobody", ["id"]).count() == 0
+
+
+def test_enrichment_operators(spark):
+    from clickflow.operators import enrich
+
+    t = ms("2020-12-28 20:00:00")
+    df = spark.createDataFrame([(t, "https://www.shop.example.com.cn/x")], "sstime bigint, url string")
+    utc = enrich.with_report_day(df, bucket="half_day").collect()[0]
+    assert (str(utc.reporttime), utc.period_start_ms) == ("2020-12-28", ms("2020-12-28 12:00:00"))
+    local = enrich.with_report_day(df, tz="Asia/Shanghai").collect()[0]
+    assert (str(local.reporttime), local.period_start_ms) == ("2020-12-29", ms("2020-12-28 16:00:00"))
+    assert enrich.with_site_domain(df).collect()[0].site_domain == "example.com.cn"
