@@ -77,3 +77,13 @@ def cookie_identity(requests: DataFrame, cookie: str = "cookie",
     ss = cookie_value(F.col(cookie), "ar_stat_ss")
     return requests.select(*keep, cookie_value(F.col(cookie), "ar_stat_uv").alias("uvid"),
                            *session_cookie_columns(ss))
+
+
+def beacon_lines(requests: DataFrame, mode: str = "keyed", query: str = "query", addr: str = "remote_addr",
+                 keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Lines by the intended rule (``'keyed'``) or the original servlet's (``'positional'``)."""
+    if mode == "keyed":
+        return beacons_to_lines(requests, query, addr, keep)
+    if mode == "positional":
+        return beacons_to_lines_positional(requests, query, addr, keep)
+    raise ValueError(f"unknown mode {mode!r}")

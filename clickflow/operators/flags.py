@@ -64,9 +64,28 @@ def first_hit_flags(hits: DataFrame, ids: list[str], order: list[str] | None = N
     return out.select(*hits.columns, *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in flag_keys])
 
 
-def hit_metrics(hits: DataFrame, ids: list[str]) -> DataFrame:
-    """One row per hit with ``pv = 1`` and the four first-visit flags."""
-    flagged = first_hit_flags(hits, ids)
+def hit_metrics(hits: DataFrame, ids: list[str], bucket: str = "day", order: str = "event",
+                arrival: list[str] | None = None) -> DataFrame:
+    """One row per hit with ``pv = 1`` and the four first-visit flags.
+
+    Defaults: calendar days and event order (exactly one first hit per key).
+    ``bucket='half_day'`` counts uv and vv per UTC half day; ``order='arrival'``
+    (needs ``arrival`` columns, a timestamp first) judges each hit only against
+    hits that arrived before it, as ``as_coded_flags`` does (that rule always
+    uses half days).
+    """
+    if order == "arrival":
+        if bucket != "half_day":
+            raise ValueError("arrival order is defined with half-day periods")
+        return as_coded_flags(hits, arrival or ["kafka_ts", *ids])
+    if bucket == "half_day":
+        keyed = (hits.withColumn("_period", half_day_period(F.col("sstime")).cast("string"))
+                 .withColumn("_uv_key", F.concat("_period", F.lit("|"), "uvid"))
+                 .withColumn("_vv_key", F.concat("_period", F.lit("|"), "ssid")))
+        keys = {**FLAG_KEYS, "uv": ("reporttime", "_uv_key"), "vv": ("reporttime", "_vv_key")}
+        flagged = first_hit_flags(keyed, ids, flag_keys=keys).drop("_period", "_uv_key", "_vv_key")
+    else:
+        flagged = first_hit_flags(hits, ids)
     return flagged.withColumn("pv", F.lit(1))
 
 

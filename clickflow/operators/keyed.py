@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from clickflow.functions.text import SIGNED_DIGITS, part, split_all
 from clickflow.operators.lookup import latest_by_key
 
 
-def parse_keyed_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid lines as (id, name, age): exactly three single-space parts, a
-    non-empty id and an integer age.  Invalid lines are dropped."""
-    parts = split_all(F.col(line), " ")
+def parse_keyed_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = (), sep: str = " ") -> DataFrame:
+    """Valid lines as (id, name, age): exactly three parts cut at every ``sep``,
+    a non-empty id and an integer age.  Invalid lines are dropped."""
+    parts = split_all(F.col(line), re.escape(sep))
     age = part(parts, 2)
     valid = ((F.size(parts) == 3) & (part(parts, 0) != "") & age.rlike(SIGNED_DIGITS)
              & age.try_cast("int").isNotNull())
@@ -20,7 +22,7 @@ def parse_keyed_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...
                                      age.try_cast("int").alias("age"))
 
 
-def load_keyed_rows(lines: DataFrame, order: list[str]) -> DataFrame:
+def load_keyed_rows(lines: DataFrame, order: list[str], sep: str = " ") -> DataFrame:
     """One row per id: its last valid line by ``order``."""
-    parsed = parse_keyed_lines(lines, keep=tuple(order))
+    parsed = parse_keyed_lines(lines, keep=tuple(order), sep=sep)
     return latest_by_key(parsed, ["id"], order).select("id", "name", "age")

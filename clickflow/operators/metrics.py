@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.text import utc_date
-from clickflow.functions.timefn import half_day_period, hour_start, hour_start_timestamp
+from clickflow.functions.timefn import half_day_period
 from clickflow.schemas import METRICS
 
 _PV, _UV, _VV, _IP, _CUST = range(5)
@@ -110,17 +110,20 @@ def reconcile(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         "reporttime", *[f"stored_{m}" for m in METRICS], *[f"rebuilt_{m}" for m in METRICS])
 
 
-def metric_series(hit_metrics: DataFrame) -> DataFrame:
-    """Running daily totals sampled at the end of every UTC hour with hits.
+def metric_series(hit_metrics: DataFrame, every_ms: int = 3_600_000) -> DataFrame:
+    """Running daily totals sampled at the end of every interval (default a UTC hour) with hits.
 
-    Hits are first summed per hour (partial aggregation); the running sum is a
-    window over at most 24 rows per day.
+    Hits are first summed per interval (partial aggregation); the running sum
+    is a window over the day's intervals only.  ``every_ms`` must divide a day.
     """
-    hourly = (hit_metrics.groupBy(hour_start(F.col("sstime")).alias("hour_ms"), "reporttime")
+    if 86_400_000 % every_ms:
+        raise ValueError("the interval must divide a day")
+    start = F.floor(F.col("sstime") / F.lit(every_ms)) * F.lit(every_ms)
+    hourly = (hit_metrics.groupBy(start.alias("hour_ms"), "reporttime")
               .agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS]))
     w = (Window.partitionBy("reporttime").orderBy("hour_ms")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return hourly.select(hour_start_timestamp(F.col("hour_ms")).alias("sample_time"), "reporttime",
+    return hourly.select(F.timestamp_millis(F.col("hour_ms")).alias("sample_time"), "reporttime",
                          *[F.sum(m).over(w).cast("bigint").alias(m) for m in METRICS])
 
 

@@ -160,3 +160,12 @@ def test_enrichment_operators(spark):
     local = enrich.with_report_day(df, tz="Asia/Shanghai").collect()[0]
     assert (str(local.reporttime), local.period_start_ms) == ("2020-12-29", ms("2020-12-28 16:00:00"))
     assert enrich.with_site_domain(df).collect()[0].site_domain == "example.com.cn"
+
+
+def test_flag_options_match_the_worked_table(spark):
+    hits = H.parse_log_lines(_flag_topic(spark), extra=("kafka_ts",))
+    half = flags.hit_metrics(hits, H.MESSAGE_ID, bucket="half_day").collect()
+    # Event order with half days: the 13:00 hit opens a new visitor period.
+    assert _flags(half)[2] == "1100"
+    arrival = flags.hit_metrics(hits, H.MESSAGE_ID, bucket="half_day", order="arrival").collect()
+    assert _flags(arrival) == AS_CODED
