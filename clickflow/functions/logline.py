@@ -80,11 +80,6 @@ def rejection_reason(value: Column) -> Column:
     )
 
 
-def parsed_columns(value: Column) -> dict[str, Column]:
-    """Typed hit columns of any line plus its rejection ``reason`` (null if valid)."""
-    return {**hit_columns(value), "reason": rejection_reason(value)}
-
-
 def field(value: Column, index: int) -> Column:
     """Raw field ``index`` (0-based) of a line."""
     return nth_field(value, index)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.cookies import cookie_value, session_cookie_columns
-from clickflow.functions.text import part, split_all
+from clickflow.functions.text import split_all
 from clickflow.functions.urlcodec import decodable, strict_url_decode
 
 # The tracker's beacon parameters, in log-line order (the address follows).

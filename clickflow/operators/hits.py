@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.logline import hit_columns, is_valid, parsed_columns, rejection_reason
+from clickflow.functions.logline import hit_columns, is_valid, rejection_reason
 from clickflow.functions.text import digits_to_long, part, split_all, utc_date
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
@@ -23,16 +23,6 @@ def distinct_messages(messages: DataFrame, ids: list[str] = MESSAGE_ID) -> DataF
     return messages.distinct()
 
 
-def parse_messages(messages: DataFrame, keep: list[str] = MESSAGE_ID,
-                   value: str = "value") -> DataFrame:
-    """Narrow parse of every message: ``keep`` columns, hit columns and ``reason``.
-
-    No shuffle; copies of a message are not merged here.
-    """
-    cols = parsed_columns(F.col(value))
-    return messages.select(*keep, *[c.alias(n) for n, c in cols.items()])
-
-
 def valid_hits(messages: DataFrame, keep: list[str] = MESSAGE_ID, value: str = "value") -> DataFrame:
     """Valid hits of every message, copies not merged (for distinct-based work).
 

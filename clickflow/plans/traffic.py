@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clickflow.functions import client, domains, timefn
 from clickflow.functions.logline import REF, field
 from clickflow.operators import flags, hits as H, metrics, sessions
-from clickflow.schemas import METRICS
 from clickflow.session import checkpoint_root, work_path
 from clickflow.sources.tables import read_table
 

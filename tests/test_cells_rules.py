@@ -1,6 +1,5 @@
 """Versioned-cell rules on hand-built records."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickflow.functions.cellbytes import be_int32, be_int64

@@ -1,6 +1,5 @@
 """Hand-built rows: parsing, first-visit flags, sessions, zones, URLs, cookies."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickflow.functions import domains, timefn

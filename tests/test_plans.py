@@ -4,7 +4,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickflow.operators import hits as H, lookup
 from clickflow.operators.ingest import HISTORY_COLUMNS, append_history, read_history
