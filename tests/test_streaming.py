@@ -141,3 +141,59 @@ def test_collector_stream_restart(spark, con):
     _run(start)
     out = spark.read.schema("request_id bigint, line string").parquet(f"{base}/index")
     assert_same(out, con, collector_plan.COLLECT_BEACON_LINES_SQL)
+
+
+def test_live_sessions_restart_equals_batch(spark, staged):
+    import datetime as dt
+
+    from clickflow.operators import sessions as S
+    from clickflow.schemas import LOG_TOPIC
+    from clickflow.streaming.firsts import stream_hits
+    from clickflow.streaming.sessions import live_sessions
+
+    _, parts = staged
+    folder, base = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
+    for i in (0, 1):
+        _drop(folder, f"part-{i}.parquet", parts[i])
+
+    def start():
+        hits = stream_hits(read_topic_files(spark, folder, max_files_per_trigger=1))
+        return (live_sessions(hits).writeStream.format("parquet").option("path", f"{base}/out")
+                .option("checkpointLocation", f"{base}/ck").outputMode("append").trigger(**ONCE).start())
+
+    _run(start)
+    for i in (2, 3):
+        _drop(folder, f"part-{i}.parquet", parts[i])
+    _drop(folder, "part-4-copies.parquet", parts[2].slice(0, 200))
+    # A made-up end-of-input hit far in the future closes every real session.
+    far = 4102444800000
+    marker = "|".join([""] * 13 + ["end-of-input", f"0_0_{far}", "0.0.0.0"])
+    spark.createDataFrame([(-1, 0, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), "site_hits", marker)],
+                          LOG_TOPIC).coalesce(1).write.mode("append").parquet(folder)
+    _run(start)
+    got = spark.read.schema("uvid string, session_start bigint, session_end bigint, hits bigint") \
+        .parquet(f"{base}/out").where("uvid <> 'end-of-input'")
+    batch_hits = H.parse_log_lines(read_table(spark, data_dir(SCALE), "log_lines"))
+    want = S.session_summaries(S.sessionize(batch_hits, H.MESSAGE_ID), H.MESSAGE_ID) \
+        .select("uvid", "session_start", "session_end", "hits")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_text_folder_reads_each_file_once(spark):
+    from clickflow.sources.text import read_text_stream
+
+    folder, base = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
+    lines = [f"line {i}" for i in range(30)] + ["", "", "line 3"]
+    for n, chunk in enumerate([lines[:10], lines[10:25], lines[25:]]):
+        with open(os.path.join(folder, f"f{n}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("".join(x + "\n" for x in chunk))
+        if n == 1:
+            continue
+
+        def start():
+            return (read_text_stream(spark, folder, max_files_per_trigger=1).writeStream.format("parquet")
+                    .option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck")
+                    .trigger(**ONCE).start())
+        _run(start)
+    got = sorted(r.value for r in spark.read.schema("value string").parquet(f"{base}/out").collect())
+    assert got == sorted(lines)
