@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.operators.ingest import ingest, read_history
 from clickflow.plans.streams import STREAM_INGEST_HISTORY_SQL
 from clickflow.session import work_path
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, spread
 
 
 def store_name(data_dir: str) -> str:
@@ -20,7 +20,7 @@ def store_name(data_dir: str) -> str:
 def ingest_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid hits appended to the history (once per message), invalid ones quarantined."""
     base = work_path(spark, "stores", store_name(data_dir))
-    ingest(read_table(spark, data_dir, "log_lines"), f"{base}/history", f"{base}/quarantine")
+    ingest(spread(read_table(spark, data_dir, "log_lines")), f"{base}/history", f"{base}/quarantine")
     return read_history(spark, f"{base}/history")
 
 

@@ -10,14 +10,14 @@ from clickflow.functions import client, domains, timefn
 from clickflow.functions.logline import REF, field
 from clickflow.operators import flags, hits as H, metrics, sessions
 from clickflow.session import checkpoint_root, work_path
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, spread
 
 IDS = H.MESSAGE_ID
 ORDER = ["sstime", *IDS]
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines")
+    return spread(read_table(spark, data_dir, "log_lines"))
 
 
 def _message_key() -> F.Column:
