@@ -197,3 +197,25 @@ def test_text_folder_reads_each_file_once(spark):
         _run(start)
     got = sorted(r.value for r in spark.read.schema("value string").parquet(f"{base}/out").collect())
     assert got == sorted(lines)
+
+
+def test_compacted_report_state_continues(spark, staged, con):
+    _, parts = staged
+    folder, base = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
+    history = H.history_to_hits(read_table(spark, data_dir(SCALE), "hit_history"))
+    stored = read_table(spark, data_dir(SCALE), "daily_report")
+    for i in (0, 1):
+        _drop(folder, f"part-{i}.parquet", parts[i])
+
+    def start(state):
+        msgs = read_topic_files(spark, folder, max_files_per_trigger=1)
+        return report.start_daily_report(msgs, history, stored, state, f"{base}/report",
+                                         f"{base}/quarantine", f"{base}/ck", ONCE)
+
+    _run(lambda: start(f"{base}/state"))
+    report.compact_state(spark, f"{base}/state", f"{base}/state2")
+    assert spark.read.parquet(f"{base}/state2/keys").select("batch_id").distinct().count() == 1
+    for i in (2, 3):
+        _drop(folder, f"part-{i}.parquet", parts[i])
+    _run(lambda: start(f"{base}/state2"))
+    assert_same(spark.read.parquet(f"{base}/report"), con, streams.STREAM_DAILY_REPORT_SQL)
