@@ -17,7 +17,7 @@ and top-n uses the salted two-phase ranking of ``clickflow.operators.topn``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.cellbytes import utf8_text
@@ -138,12 +138,15 @@ def select_columns(cells: DataFrame, families: list[str], columns: list[tuple[st
 def page_columns(current: DataFrame, limit: int, offset: int) -> DataFrame:
     """Columns ``offset .. offset+limit-1`` of each row, in family then qualifier order.
 
-    The window is per row over its distinct columns (never over versions).
+    Only the first ``offset + limit`` columns of a row can be on the page, so
+    this is a salted top-n per row: a row with very many qualifiers is ranked
+    in pieces.  Nulls sort first.
     """
-    w = Window.partitionBy("row_key").orderBy("family", "qualifier")
-    pos = (F.row_number().over(w) - 1).cast("int")
-    out = current.withColumn("position", pos)
-    return out.where((F.col("position") >= offset) & (F.col("position") < offset + limit))
+    order = [F.col("family").asc_nulls_first(), F.col("qualifier").asc_nulls_first()]
+    ranked = top_n(current.withColumn("_col", column_name()), ["row_key"], order, offset + limit, "_rank",
+                   salt_col="_col")
+    out = ranked.withColumn("position", (F.col("_rank") - 1).cast("int")).drop("_rank", "_col")
+    return out.where(F.col("position") >= offset)
 
 
 def scan_rows(current: DataFrame, start: str | None, n: int, reverse: bool = False) -> DataFrame:
