@@ -1,7 +1,7 @@
 """The collector's work as a table job: tracker requests to log lines.
 
 ``keyed`` (the intended rule) picks the 15 tracker values by name and decodes
-each; ``positional`` reproduces the original servlet: decode the whole query,
+each; ``positional`` is the legacy collector rule: decode the whole query,
 cut it at '&' and keep each piece's value by position.
 """
 
@@ -55,7 +55,7 @@ _POSITIONAL_PIECE = r"(?!\z)(?:[^=&]*=([^=&]+)=*|[^&]*)(?:&|\z)"
 
 def beacons_to_lines_positional(requests: DataFrame, query: str = "query", addr: str = "remote_addr",
                                 keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """The servlet's rule: decode the whole query, then cut and keep values by position.
+    """The legacy rule: decode the whole query, then cut and keep values by position.
 
     A decoded '&' or '=' inside a value shifts or blanks later fields.  The
     value of a piece is group 1 of ``^[^=]*=([^=]+)=*$``, else ''; trailing
@@ -81,7 +81,7 @@ def cookie_identity(requests: DataFrame, cookie: str = "cookie",
 
 def beacon_lines(requests: DataFrame, mode: str = "keyed", query: str = "query", addr: str = "remote_addr",
                  keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """Lines by the intended rule (``'keyed'``) or the original servlet's (``'positional'``)."""
+    """Lines by the intended rule (``'keyed'``) or the legacy one (``'positional'``)."""
     if mode == "keyed":
         return beacons_to_lines(requests, query, addr, keep)
     if mode == "positional":

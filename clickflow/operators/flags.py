@@ -1,6 +1,6 @@
 """Per-hit first-visit flags and prior-hit counts.
 
-The reference probes history once per hit ("is there an earlier hit with this
+A naive design probes history once per hit ("is there an earlier hit with this
 key?").  Here each question becomes one set operation over all hits:
 
 * ``first_hit_flags``: the first hit of every key is found with a grouped
@@ -108,7 +108,7 @@ def prior_hit_counts(hits: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
 
 
 def as_coded_flags(hits: DataFrame, arrival: list[str], bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Flags as the reference computes them: half-day periods and arrival order.
+    """Flags under the legacy counting rule: half-day periods and arrival order.
 
     A hit is a first unless a hit that arrived earlier (``arrival`` order) has
     the same key and a time in [start of this hit's half day, this hit's time)

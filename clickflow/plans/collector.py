@@ -27,7 +27,7 @@ def collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beacon_lines_positional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines as the original servlet makes them (decode first, values by position)."""
+    """Lines by the legacy positional rule (decode first, values by position)."""
     return collector.beacons_to_lines_positional(_requests(spark, data_dir))
 
 

@@ -117,7 +117,7 @@ def hit_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sums of the as-coded flags."""
+    """Daily sums of the legacy-rule flags."""
     return metrics.sum_flags_by_day(hit_metrics_as_coded(spark, data_dir))
 
 
