@@ -15,6 +15,7 @@ def ms(text: str) -> int:
 
 def line(uvid: str, ssid: str, sscount: int, sstime: int, cip: str, url: str = "http://www.example.com/app/a.jsp",
          title: str = "t", ref: str = "") -> str:
+    """A tracker log line made up for the tests (ids, addresses and agent are invented)."""
     fields = [url, url.rsplit("/", 1)[-1], title, "UTF-8", "1280x720", "24-bit", "zh-cn", "0", "1", "", "0.25",
               ref, "Mozilla/5.0", uvid, f"{ssid}_{sscount}_{sstime}", cip]
     return "|".join(fields)

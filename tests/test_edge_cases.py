@@ -6,6 +6,7 @@ from clickflow.functions import domains, timefn
 from clickflow.operators import collector, flags, hits as H, lookup, metrics, sessions
 from tests.rows import line, ms, topic
 
+# A log line made up for the test.
 VALID = ("http://www.example.com/app/a.jsp|a.jsp|首页|UTF-8|1280x720|24-bit|zh-cn|0|1||0.25||"
          "Mozilla/5.0 (X11; Linux)|90000000000000000001|0000000042_4_1586768400000|0:0:0:0:0:0:0:1")
 
@@ -119,6 +120,7 @@ def test_positional_collector_values(spark):
 
 
 def test_keyed_collector(spark):
+    # Tracker queries made up for the test, with broken escapes on purpose.
     q = "url=http://h/p?x=1&title=a%26b%7Cc&stat_uv=1&url=second&junk=1&stat_ss=1_0_5"
     out = collector.beacons_to_lines(_requests(spark, [q, "title=%zz", "title=%E4%BC", "title=%E4%BC%9A+x"])).collect()
     lines = {r.request_id: r.line for r in out}
@@ -129,6 +131,7 @@ def test_keyed_collector(spark):
 
 
 def test_cookie_identity(spark):
+    # Cookie headers made up for the test.
     cookies = ["xar_stat_uv=1; ar_stat_uv=2; ar_stat_ss=0000000042_3_99", None, "ar_stat_uv=; other=1",
                "ar_stat_ss=12_x_5"]
     out = {r.request_id: r for r in collector.cookie_identity(_requests(spark, ["q"] * 4, cookies)).collect()}
