@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.cellbytes import CONVERTERS
 from clickflow.operators import cells as C
-from clickflow.session import work_path
+from clickflow.session import table_path
 from clickflow.sources.tables import read_table
 
 VERSION_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
@@ -111,7 +111,7 @@ def apply_retention(spark: SparkSession, data_dir: str, now_ms: int = 1775001600
     """Compaction effect of the family policies, written as the compacted table."""
     kept = C.apply_retention(C.live_versions(_cells(spark, data_dir)),
                              read_table(spark, data_dir, "family_policy"), now_ms)
-    out = work_path(spark, "tables", "cells_compacted")
+    out = table_path(spark, data_dir, "cells_compacted")
     kept.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

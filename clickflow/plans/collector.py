@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import collector, hits as H, metrics
-from clickflow.session import work_path
+from clickflow.session import table_path
 from clickflow.sources.tables import read_table, spread
 
 
@@ -22,7 +22,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable request as one log line, published as text files."""
     lines = collector.beacons_to_lines(_requests(spark, data_dir))
-    write_lines(lines, work_path(spark, "published", "beacon_lines"))
+    write_lines(lines, table_path(spark, data_dir, "beacon_lines"))
     return lines
 
 
@@ -47,9 +47,9 @@ def beacons_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = ["request_id"]
     parsed = H.parse_once(collector.beacons_to_lines(_requests(spark, data_dir)), ids, "line")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    out = work_path(spark, "tables", "beacon_report")
+    out = table_path(spark, data_dir, "beacon_report")
     try:
-        H.quarantine_of(parsed, ids).write.mode("overwrite").parquet(work_path(spark, "tables", "beacon_quarantine"))
+        H.quarantine_of(parsed, ids).write.mode("overwrite").parquet(table_path(spark, data_dir, "beacon_quarantine"))
         metrics.daily_metrics(H.hits_of(parsed, ids)).coalesce(1).write.mode("overwrite").parquet(out)
     finally:
         parsed.unpersist()

@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators.ingest import ingest, read_history
 from clickflow.plans.streams import STREAM_INGEST_HISTORY_SQL
-from clickflow.session import work_path
+from clickflow.session import dataset_key, work_path
 from clickflow.sources.tables import read_table, spread
 
 
-def store_name(data_dir: str) -> str:
-    """A stable store name per input folder, so reruns find their own history."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def ingest_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid hits appended to the history (once per message), invalid ones quarantined."""
-    base = work_path(spark, "stores", store_name(data_dir))
+    base = work_path(spark, "stores", dataset_key(data_dir))
     ingest(spread(read_table(spark, data_dir, "log_lines")), f"{base}/history", f"{base}/quarantine")
     return read_history(spark, f"{base}/history")
 

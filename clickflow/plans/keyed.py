@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import keyed, lookup
-from clickflow.session import work_path
+from clickflow.session import table_path, work_path
 from clickflow.sources.tables import read_table
 
 
 def load_keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """'id name age' lines loaded into a table keyed by id (a later line wins), written."""
     rows = keyed.load_keyed_rows(read_table(spark, data_dir, "keyed_lines"), ["file_name", "line_no"])
-    out = work_path(spark, "tables", "keyed_rows")
+    out = table_path(spark, data_dir, "keyed_rows")
     rows.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickflow.functions import client, domains, timefn
 from clickflow.functions.logline import REF, field
 from clickflow.operators import flags, hits as H, metrics, sessions
-from clickflow.session import checkpoint_root, work_path
+from clickflow.session import checkpoint_root, table_path
 from clickflow.sources.tables import read_table, spread
 
 IDS = H.MESSAGE_ID
@@ -80,8 +80,8 @@ def write_daily_report(messages: DataFrame, report_path: str, quarantine_path: s
 
 def daily_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the daily report computed from the log topic, written and read back."""
-    report_path = work_path(spark, "tables", "daily_report")
-    write_daily_report(_messages(spark, data_dir), report_path, work_path(spark, "tables", "quarantine"))
+    report_path = table_path(spark, data_dir, "daily_report")
+    write_daily_report(_messages(spark, data_dir), report_path, table_path(spark, data_dir, "quarantine"))
     return spark.read.parquet(report_path)
 
 

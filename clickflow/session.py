@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -53,3 +54,17 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared folder; ``fresh`` adds a unique last part."""
     names = list(parts) + ([uuid.uuid4().hex] if fresh else [])
     return "/".join([checkpoint_root(spark), "clickflow", *names])
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, to keep its published tables apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job publishes table ``name`` computed from ``data_dir``.
+
+    Re-running the job on the same folder overwrites the table; another input
+    folder gets its own table.
+    """
+    return work_path(spark, "tables", dataset_key(data_dir), name)
