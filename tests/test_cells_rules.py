@@ -54,3 +54,11 @@ def test_big_endian_decoding(spark):
     r = df.select(be_int32(F.col("a")).alias("a"), be_int64(F.col("b")).alias("b"),
                   be_int64(F.col("a")).alias("wrong")).collect()[0]
     assert (r.a, r.b, r.wrong) == (-2, -2, None)
+
+
+def test_get_rows_with_column_list(spark):
+    c = _cells(spark, [("a", "f", "x", 1, 1, "put", b"1"), ("a", "f", "y", 1, 2, "put", b"2"),
+                       ("b", "f", "x", 1, 3, "put", b"3")])
+    keys = spark.createDataFrame([("a",), ("zz",)], "row_key string")
+    rows = C.get_rows(c, keys, ["f:y"]).collect()
+    assert [(r.row_key, {k: bytes(v) for k, v in r.columns.items()}) for r in rows] == [("a", {"f:y": b"2"})]

@@ -1,5 +1,6 @@
 """Hand-built rows: parsing, first-visit flags, sessions, zones, URLs, cookies."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.functions import domains, timefn
@@ -171,3 +172,28 @@ def test_flag_options_match_the_worked_table(spark):
     assert _flags(half)[2] == "1100"
     arrival = flags.hit_metrics(hits, H.MESSAGE_ID, bucket="half_day", order="arrival").collect()
     assert _flags(arrival) == AS_CODED
+
+
+def test_collector_mode_switch_and_enrichment(spark):
+    from clickflow.operators import enrich
+
+    # A tracker request and cookie header made up for the test.
+    q = "url=http://h/p&title=a%3Db&stat_uv=7&stat_ss=1_0_5"
+    req = _requests(spark, [q], ["ar_stat_uv=7; ar_stat_ss=0000000001_2_99"])
+    keyed = collector.beacon_lines(req, "keyed").collect()[0].line.split("|")
+    positional = collector.beacon_lines(req, "positional").collect()[0].line.split("|")
+    assert keyed[2] == "a=b" and positional[1] == ""
+    with pytest.raises(ValueError):
+        collector.beacon_lines(req, "other")
+    ident = enrich.with_cookie_identity(req).collect()[0]
+    assert (ident.uvid, ident.ssid, ident.sscount, ident.last_ms) == ("7", "0000000001", 2, 99)
+    lines = spark.createDataFrame([(VALID,), (VALID.replace("1280x720", "wide"),)], "value string")
+    prof = enrich.with_client_profile(lines).collect()
+    assert (prof[0].screen_width, prof[0].screen_height, prof[0].color_depth, prof[0].language) == (1280, 720, 24, "zh-cn")
+    assert prof[1].screen_width is None and prof[0].java_enabled == 0 and prof[0].flash_version is None
+
+
+def test_time_range_on_a_flat_table(spark):
+    df = spark.createDataFrame([(t,) for t in (9, 10, 11, 19, 20)], "sstime bigint")
+    got = sorted(r.sstime for r in lookup.time_range(df, 10, 20, day=None).collect())
+    assert got == [10, 11, 19]
