@@ -197,3 +197,18 @@ def test_time_range_on_a_flat_table(spark):
     df = spark.createDataFrame([(t,) for t in (9, 10, 11, 19, 20)], "sstime bigint")
     got = sorted(r.sstime for r in lookup.time_range(df, 10, 20, day=None).collect())
     assert got == [10, 11, 19]
+
+
+def test_ingest_with_empty_runs(spark):
+    import tempfile
+
+    from clickflow.operators.ingest import ingest, read_history
+
+    base = tempfile.mkdtemp(prefix="ingest-")
+    bad_only = topic(spark, [None, "x|y"])
+    good_only = topic(spark, [VALID, VALID])
+    ingest(bad_only, f"{base}/h", f"{base}/q")   # no hits: the history folder stays empty
+    ingest(good_only, f"{base}/h", f"{base}/q")  # no bad lines this time
+    ingest(good_only, f"{base}/h", f"{base}/q")  # a rerun adds nothing
+    assert read_history(spark, f"{base}/h").count() == 2
+    assert spark.read.parquet(f"{base}/q").count() == 2
