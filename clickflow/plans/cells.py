@@ -112,8 +112,9 @@ def apply_retention(spark: SparkSession, data_dir: str, now_ms: int = 1775001600
     kept = C.apply_retention(C.live_versions(_cells(spark, data_dir)),
                              read_table(spark, data_dir, "family_policy"), now_ms)
     out = table_path(spark, data_dir, "cells_compacted")
-    kept.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = kept.select(*VERSION_COLUMNS)
+    table.write.mode("overwrite").parquet(out)
+    return spark.read.schema(table.schema).parquet(out)
 
 
 def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import collector, hits as H, metrics
+from clickflow.schemas import DAILY_METRICS
 from clickflow.session import table_path
 from clickflow.sources.tables import read_table, spread
 
@@ -53,7 +54,7 @@ def beacons_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.daily_metrics(H.hits_of(parsed, ids)).coalesce(1).write.mode("overwrite").parquet(out)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(out)
+    return spark.read.schema(DAILY_METRICS).parquet(out)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

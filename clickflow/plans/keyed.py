@@ -15,7 +15,7 @@ def load_keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = keyed.load_keyed_rows(read_table(spark, data_dir, "keyed_lines"), ["file_name", "line_no"])
     out = table_path(spark, data_dir, "keyed_rows")
     rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def keyed_range_read(spark: SparkSession, data_dir: str, start: str = "1", stop: str = "3") -> DataFrame:
@@ -35,7 +35,7 @@ def save_students(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = lookup.upsert(read_table(spark, data_dir, "students").select("id", "name", "age"), latest, ["id"])
     out = work_path(spark, "tables", "students", fresh=True)
     merged.write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
 
 
 def select_student_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from clickflow.operators import hits as H
 from clickflow.operators.ingest import read_history
 from clickflow.plans.collector import COLLECT_BEACON_LINES_SQL
 from clickflow.plans.traffic import HITS_SQL, READ_LOG_TOPIC_SQL
+from clickflow.schemas import DAILY_METRICS
 from clickflow.session import work_path
 from clickflow.sources.tables import read_table
 from clickflow.sources.topic import read_topic_files
@@ -85,7 +86,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{base}/state", f"{base}/report", f"{base}/quarantine",
                                   f"{base}/checkpoint", ONCE)
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/report").select("reporttime", "pv", "uv", "vv", "newip", "newcust")
+    return spark.read.schema(DAILY_METRICS).parquet(f"{base}/report")
 
 
 def stream_read_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickflow.functions import client, domains, timefn
 from clickflow.functions.logline import REF, field
 from clickflow.operators import flags, hits as H, metrics, sessions
+from clickflow.schemas import DAILY_METRICS
 from clickflow.session import checkpoint_root, table_path
 from clickflow.sources.tables import read_table, spread
 
@@ -82,7 +83,7 @@ def daily_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the daily report computed from the log topic, written and read back."""
     report_path = table_path(spark, data_dir, "daily_report")
     write_daily_report(_messages(spark, data_dir), report_path, table_path(spark, data_dir, "quarantine"))
-    return spark.read.parquet(report_path)
+    return spark.read.schema(DAILY_METRICS).parquet(report_path)
 
 
 def daily_metrics_half_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,10 @@ TABLES = {
 
 METRICS = ("pv", "uv", "vv", "newip", "newcust")
 
+# The published daily report: one row per day, the five metrics as bigint.
+DAILY_METRICS = T.StructType([T.StructField("reporttime", T.DateType())]
+                             + [T.StructField(m, T.LongType()) for m in METRICS])
+
 # The 16 pipe-separated fields of a log line, in order.
 LOG_FIELDS = ("url", "urlname", "title", "chset", "scr", "col", "lg", "je", "ce",
               "fv", "cnv", "ref", "uagent", "stat_uv", "stat_ss", "cip")
