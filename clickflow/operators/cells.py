@@ -11,7 +11,8 @@ visibility)`` with ``op`` one of ``put``, ``delete_column``, ``delete_row``.
 
 Deletes become small per-key tables (the latest marker time per coordinate and
 per row) joined back on the key, so no marker is ever compared with more than
-its own key's puts.  "Newest version" is a grouped ``max(struct(ts, seq, ...))``
+its own key's puts.  The marker tables come from scans that read only the key
+columns; the value bytes are read once, with the puts.  "Newest version" is a grouped ``max(struct(ts, seq, ...))``
 and top-n uses the salted two-phase ranking of ``clickflow.operators.topn``.
 """
 
