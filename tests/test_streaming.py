@@ -6,6 +6,7 @@ redelivered copies of already-processed messages) appear.  The final results
 must equal the batch results over the whole topic.
 """
 
+import json
 import os
 import tempfile
 
@@ -93,10 +94,12 @@ def test_daily_report_stream_restart_and_replay(spark, staged, con):
     final = spark.read.parquet(f"{base}/report")
     assert_same(final, con, streams.STREAM_DAILY_REPORT_SQL)
 
-    # Replaying the last batch (same id, same rows) changes nothing.
+    # Replaying the last batch (same id, the same files the checkpoint recorded) changes nothing.
     last = spark.read.schema(report.DELTA_SCHEMA).parquet(f"{base}/state/deltas").agg(F.max("batch_id")).first()[0]
     before = sorted(tuple(r) for r in final.collect())
-    replay = spark.createDataFrame(parts[1].slice(0, 300).to_pandas(), read_table(spark, data_dir(SCALE), "log_lines").schema)
+    with open(f"{base}/ck/sources/0/{last}", encoding="utf-8") as fh:
+        files = [json.loads(x)["path"] for x in fh.read().splitlines()[1:] if x.strip()]
+    replay = spark.read.schema(read_table(spark, data_dir(SCALE), "log_lines").schema).parquet(*files)
     report.process_batch(replay, last, f"{base}/state", f"{base}/report", f"{base}/quarantine")
     assert sorted(tuple(r) for r in spark.read.parquet(f"{base}/report").collect()) == before
 
