@@ -57,14 +57,23 @@ def stream_daily_first_sessions(spark: SparkSession, data_dir: str) -> DataFrame
     return _run_to_parquet(firsts.daily_firsts(firsts.stream_hits(_topic(spark, data_dir)), "ssid"), "first_sessions")
 
 
+def _run_new_keys(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    base = work_path(spark, "streams", f"new_{key}", fresh=True)
+    q = firsts.start_new_keys(firsts.stream_hits(_topic(spark, data_dir)), key, f"{base}/out",
+                              f"{base}/checkpoint", ONCE)
+    q.awaitTermination()
+    schema = f"{key} string, first_kafka_ts timestamp, first_sstime bigint, batch_id int"
+    return spark.read.schema(schema).parquet(f"{base}/out").select(key, "first_kafka_ts", "first_sstime")
+
+
 def stream_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client address once ever, at its first arrival."""
-    return _run_to_parquet(firsts.new_keys(firsts.stream_hits(_topic(spark, data_dir)), "cip"), "new_ips")
+    return _run_new_keys(spark, data_dir, "cip")
 
 
 def stream_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor once ever, at its first arrival."""
-    return _run_to_parquet(firsts.new_keys(firsts.stream_hits(_topic(spark, data_dir)), "uvid"), "new_visitors")
+    return _run_new_keys(spark, data_dir, "uvid")
 
 
 def stream_collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from clickflow.operators import hits as H
 
@@ -26,32 +23,37 @@ def daily_firsts(hits: DataFrame, key: str) -> DataFrame:
     return hits.select("reporttime", key).dropDuplicates(["reporttime", key])
 
 
-def _first_arrival(key: str):
-    def emit(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best = None
-        for pdf in frames:
-            top = pdf.sort_values(["kafka_ts", "kafka_partition", "kafka_offset"]).head(1)
-            if best is None or tuple(top.iloc[0][["kafka_ts", "kafka_partition", "kafka_offset"]]) < \
-                    tuple(best.iloc[0][["kafka_ts", "kafka_partition", "kafka_offset"]]):
-                best = top
-        if best is None:
-            return
-        state.update((True,))
-        yield pd.DataFrame({key: [k[0]], "first_kafka_ts": best["kafka_ts"].values,
-                            "first_sstime": best["sstime"].values})
-    return emit
-
-
-def new_keys(hits: DataFrame, key: str) -> DataFrame:
-    """Each value of ``key`` once ever, at its first hit in arrival order.
-
-    Within a micro-batch the earliest arrival (kafka_ts, partition, offset) of a
-    new key is chosen; the state remembers only that the key was emitted.
+def new_key_rows(hits: DataFrame, key: str) -> DataFrame:
+    """Streaming aggregate per ``key``: earliest arrival, and first and last batch seen.
+
+    ``current_timestamp()`` is the micro-batch's own timestamp (recorded in the
+    offset log, so a replayed batch gets the same value).  In update mode every
+    key touched by a batch is emitted with its new aggregate; it is new exactly
+    when it was first seen in that same batch.  Plain JVM aggregation with a
+    map-side partial aggregate, so a hot address costs one row per task.
     """
-    schema = f"{key} string, first_kafka_ts timestamp, first_sstime bigint"
-    return (hits.select(key, "kafka_ts", "kafka_partition", "kafka_offset", "sstime")
+    first = F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset", "sstime")).alias("_first")
+    return (hits.withColumn("_batch_ts", F.current_timestamp())
             .groupBy(key)
-            .applyInPandasWithState(_first_arrival(key), schema, "emitted boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
+            .agg(first, F.min("_batch_ts").alias("_seen_first"), F.max("_batch_ts").alias("_seen_last")))
+
+
+def start_new_keys(hits: DataFrame, key: str, sink: str, checkpoint: str, trigger: dict | None = None):
+    """Emit each value of ``key`` once ever, at its first hit in arrival order.
+
+    Each micro-batch writes its new keys to ``sink/batch_id=N`` (a plain
+    overwrite of that folder), so a replayed batch neither loses nor repeats a
+    key.  The output is append-only: a key is never written again.
+    """
+    from clickflow.streaming.ingest import DEFAULT_TRIGGER
+
+    def run_batch(updates: DataFrame, batch_id: int) -> None:
+        fresh = updates.where(F.col("_seen_first") == F.col("_seen_last"))
+        (fresh.select(key, F.col("_first.kafka_ts").alias("first_kafka_ts"),
+                      F.col("_first.sstime").alias("first_sstime"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+
+    return (new_key_rows(hits, key).writeStream.outputMode("update").foreachBatch(run_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start())

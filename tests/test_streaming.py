@@ -111,8 +111,9 @@ def test_first_key_streams_across_restart(spark, staged, con):
 
     def start(kind):
         hits = firsts.stream_hits(read_topic_files(spark, folder, max_files_per_trigger=1))
-        df = firsts.new_keys(hits, "cip") if kind == "ip" else firsts.daily_firsts(hits, "uvid")
-        return (df.writeStream.format("parquet").option("path", f"{base}/{kind}")
+        if kind == "ip":
+            return firsts.start_new_keys(hits, "cip", f"{base}/ip", f"{base}/ck-ip", ONCE)
+        return (firsts.daily_firsts(hits, "uvid").writeStream.format("parquet").option("path", f"{base}/{kind}")
                 .option("checkpointLocation", f"{base}/ck-{kind}").trigger(**ONCE).start())
 
     for kind in ("ip", "visitor"):
@@ -122,7 +123,8 @@ def test_first_key_streams_across_restart(spark, staged, con):
     _drop(folder, "part-4-copies.parquet", parts[0].slice(0, 200))
     for kind in ("ip", "visitor"):
         _run(lambda: start(kind))
-    ips = spark.read.schema("cip string, first_kafka_ts timestamp, first_sstime bigint").parquet(f"{base}/ip")
+    ips = spark.read.schema("cip string, first_kafka_ts timestamp, first_sstime bigint, batch_id int") \
+        .parquet(f"{base}/ip").select("cip", "first_kafka_ts", "first_sstime")
     assert_same(ips, con, streams.STREAM_NEW_IPS_SQL)
     visitors = spark.read.schema("reporttime date, uvid string").parquet(f"{base}/visitor")
     assert_same(visitors, con, streams.STREAM_DAILY_FIRST_VISITORS_SQL)
