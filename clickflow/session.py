@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -36,13 +37,15 @@ def build_session(app_name: str = "clickflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a shared file system every executor sees).
-    Only when it is unset, as in a local test session, a fresh folder is made
-    and registered as the checkpoint directory.
+    A cluster must name a shared file system that every executor sees; without the setting
+    this raises.  Only a session within one process may go without: it has no other
+    machine to share with and gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="clickflow-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
