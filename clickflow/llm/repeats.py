@@ -169,16 +169,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(place, first, last)``: byte spans of ``docs(place, text)`` made of repeated strings; they may overlap."""
     table = materialize(anchor_table(docs), "anchors")
     often = table.groupBy("anchor").count().where("count > 1").select("anchor")
-    row = F.struct("place", "low", "high")
-    around = table.join(often, "anchor").groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(row).alias("row"))
+    # From here on only pieces that occur more than once.
+    table = materialize(table.join(often, "anchor"), "repeated-anchors")
+    around = table.groupBy("anchor", "around").agg(
+        F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("place", "low", "high")])
     variants = materialize(around, "surroundings")
     # Copies of a surrounding are repeated as a whole.
     copied = table.join(variants.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
         "place", F.col("low").cast("long").alias("first"), (F.col("high") + LENGTH).cast("long").alias("last"))
     differing = variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where(
         "variants > 1 and least = 1").select("anchor")
-    wanted = variants.join(differing, "anchor").groupBy("row.place").agg(F.collect_list(F.struct(
-        "anchor", "row.low", "row.high", (F.col("n") == 1).alias("single"))).alias("wanted"))
+    wanted = variants.join(differing, "anchor").groupBy("place").agg(F.collect_list(F.struct(
+        "anchor", "low", "high", (F.col("n") == 1).alias("single"))).alias("wanted"))
     texts = docs.join(wanted, "place").select("place", "text", "wanted").mapInArrow(
         cut_surroundings, "anchor long, place long, low int, single boolean, text binary")
     partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
