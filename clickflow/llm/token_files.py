@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.common import materialize
+
 SCANNED = "file string, block long, hits long, last long, tokens long, ends array<long>"
 
 
@@ -46,7 +48,7 @@ def document_lengths(files: DataFrame, end_id: int, token_bytes: int = 2, block_
     odd byte at the end is left out, as are empty files.
     """
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = block_ends(files, end_id, token_bytes, block_tokens).withColumns({
+    scanned = materialize(block_ends(files, end_id, token_bytes, block_tokens), "token-blocks").withColumns({
         "opened": F.coalesce(F.max("last").over(before), F.lit(-1)) + 1,
         "document": F.coalesce(F.sum("hits").over(before), F.lit(0)),
         "is_last": F.lead("block").over(Window.partitionBy("file").orderBy("block")).isNull()})
