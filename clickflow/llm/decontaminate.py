@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,16 +55,16 @@ class ItemIndex:
                 for change in near:
                     self.by_block[len(words), block, value ^ change].append(n)
             ids = np.array([self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words], np.uint64)
-            for code in self.codes(ids).tolist():
+            for code in self.codes(ids, np.arange(len(ids) - SHINGLE + 1)).tolist():
                 self.sizes_of_code[code].add(len(words))
         self.known = np.array(sorted(self.sizes_of_code), np.uint64)
 
     @staticmethod
-    def codes(ids: np.ndarray) -> np.ndarray:
-        """A 64-bit code of every run of five word ids."""
-        n, code = len(ids) - SHINGLE + 1, np.zeros(max(0, len(ids) - SHINGLE + 1), np.uint64)
+    def codes(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit code of the five word ids from each start."""
+        code = np.zeros(len(starts), np.uint64)
         for i in range(SHINGLE):
-            code = (code + ids[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+            code = (code + ids[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
             code ^= code >> np.uint64(29)
         return code
 
@@ -89,15 +89,18 @@ class ItemIndex:
         words = words_of(text.lower())
         if len(words) < SHINGLE or not len(self.known):
             return
-        get = self.word_ids.get
-        ids = np.array([get(w, 0) for w in words], np.uint64)
-        runs = np.convolve(ids == 0, np.ones(SHINGLE, np.int64))[SHINGLE - 1:len(ids)] == 0
-        codes = self.codes(ids)
+        ids = np.fromiter(map(self.word_ids.get, words, repeat(0)), np.uint64, len(words))
+        known = ids > 0
+        starts = len(words) - SHINGLE + 1
         # A window without a single shingle of any item has similarity 0 to all of them.
-        hits = np.flatnonzero(runs)
-        hits = hits[np.isin(codes[hits], self.known)]
+        hits = np.flatnonzero(np.logical_and.reduce([known[i:i + starts] for i in range(SHINGLE)]))
+        if not len(hits):
+            return
+        codes = self.codes(ids, hits)
+        found = self.known[np.searchsorted(self.known[:-1], codes)] == codes
+        hits, codes = hits[found], codes[found]
         reach = defaultdict(list)
-        for at, code in zip(hits.tolist(), codes[hits].tolist()):
+        for at, code in zip(hits.tolist(), codes.tolist()):
             for size in self.sizes_of_code[code]:
                 reach[size].append(at)
         best: dict[int, tuple[float, int, int]] = {}
