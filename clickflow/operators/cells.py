@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from clickflow.functions.cellbytes import utf8_text
 from clickflow.operators.prefix import running_before
 from clickflow.operators.topn import top_n
-from clickflow.sources.tables import broadcast_if_small
 
 COORD = ["row_key", "family", "qualifier"]
 PAYLOAD = ["seq", "value", "ttl_ms", "visibility"]
@@ -68,9 +67,14 @@ def without_row_deletes(cells: DataFrame) -> DataFrame:
     return j.where(F.col("_row_del_ts").isNull() | (F.col("ts") > F.col("_row_del_ts"))).drop("_row_del_ts")
 
 
-def live_puts(cells: DataFrame) -> DataFrame:
-    """Puts hidden by no marker of either kind; all puts kept, equal ts included."""
-    j = (_join_column_markers(_puts(cells), _column_markers(cells))
+def without_deleted(versions: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of ``versions`` that no marker of ``cells`` hides.
+
+    A marker hides the oldest versions of a coordinate, so merging, ranking and picking the newest
+    give the same answer before this join.  Callers do those first: they reduce a hot row
+    in every task, before its rows meet here.
+    """
+    j = (_join_column_markers(versions, _column_markers(cells))
          .join(_row_markers(cells), "row_key", "left"))
     alive = ((F.col("_col_del_ts").isNull() | (F.col("ts") > F.col("_col_del_ts")))
              & (F.col("_row_del_ts").isNull() | (F.col("ts") > F.col("_row_del_ts"))))
@@ -86,7 +90,7 @@ def merge_equal_ts(puts: DataFrame) -> DataFrame:
 
 def live_versions(cells: DataFrame) -> DataFrame:
     """Every live version of every coordinate."""
-    return merge_equal_ts(live_puts(cells))
+    return without_deleted(merge_equal_ts(_puts(cells)), cells)
 
 
 def newest_versions(versions: DataFrame, n: int, rank: str = "version") -> DataFrame:
@@ -94,12 +98,17 @@ def newest_versions(versions: DataFrame, n: int, rank: str = "version") -> DataF
     return top_n(versions, COORD, [F.col("ts").desc()], n, rank, salt_col="ts")
 
 
+def newest_live_versions(cells: DataFrame, n: int, rank: str = "version") -> DataFrame:
+    """The ``n`` newest live versions of each coordinate, numbered from 1."""
+    return without_deleted(newest_versions(merge_equal_ts(_puts(cells)), n, rank), cells)
+
+
 def current_versions(cells: DataFrame) -> DataFrame:
     """The newest live version of each coordinate (a grouped max, skew-safe)."""
     present = [c for c in PAYLOAD if c in cells.columns]
     newest = F.max(F.struct(F.col("ts"), *[F.col(c) for c in present])).alias("_n")
-    return (live_puts(cells).groupBy(*COORD).agg(newest)
-            .select(*COORD, *[F.col(f"_n.{c}").alias(c) for c in ["ts", *present]]))
+    picked = _puts(cells).groupBy(*COORD).agg(newest)
+    return without_deleted(picked.select(*COORD, *[F.col(f"_n.{c}").alias(c) for c in ["ts", *present]]), cells)
 
 
 def raw_versions(cells: DataFrame, n: int) -> DataFrame:
@@ -154,7 +163,7 @@ def scan_rows(current: DataFrame, start: str | None, n: int, reverse: bool = Fal
     """All current columns of the first ``n`` rows from ``start`` in key order.
 
     Forward, ``start`` is an inclusive lower bound; reversed, an inclusive upper
-    bound and rows come in descending key order.  The limit counts rows, not
+    bound; the result is sorted by key in the scan's direction.  The limit counts rows, not
     cells; ``n <= 0`` means all rows.
     """
     rows = current.select("row_key")
@@ -164,14 +173,13 @@ def scan_rows(current: DataFrame, start: str | None, n: int, reverse: bool = Fal
     if n > 0:
         order = F.col("row_key").desc() if reverse else F.col("row_key").asc()
         rows = rows.orderBy(order).limit(n)
-    # The chosen rows are at most n keys: a broadcast-size semi-join.
-    chosen = F.broadcast(rows) if n > 0 else rows
-    return current.join(chosen, "row_key", "left_semi")
+    found = current.join(rows, "row_key", "left_semi")
+    return found.orderBy(F.col("row_key").desc() if reverse else F.col("row_key").asc(), "family", "qualifier")
 
 
 def count_rows(cells: DataFrame) -> DataFrame:
     """Number of rows with at least one live put."""
-    return live_puts(cells).agg(F.count_distinct("row_key").alias("row_count"))
+    return current_versions(cells.drop("value")).agg(F.count_distinct("row_key").alias("row_count"))
 
 
 def column_name() -> Column:
@@ -244,11 +252,9 @@ def apply_retention(versions: DataFrame, policy: DataFrame, now_ms: int) -> Data
     when it is expired and its rank exceeds ``min_versions``.  Expired: the
     family TTL (s) or the cell's own TTL (ms) has run out at ``now_ms``.
     Families without a policy keep everything.  Only the first
-    ``max_versions`` can survive, so ranking is a bounded top-n.  The policy
-    is broadcast once its row count is checked.
+    ``max_versions`` can survive, so ranking is a bounded top-n.
     """
-    # One row per column family: broadcast, after checking that it is small.
-    p = broadcast_if_small(policy.select("family", "max_versions", "ttl_s", "min_versions"))
+    p = policy.select("family", "max_versions", "ttl_s", "min_versions")
     with_policy = versions.join(p, "family", "left")
     unmanaged = with_policy.where(F.col("max_versions").isNull())
     managed = top_n(with_policy.where(F.col("max_versions").isNotNull()), COORD, [F.col("ts").desc()],
@@ -286,18 +292,18 @@ def counter_increments(cells: DataFrame, edits: DataFrame) -> tuple[DataFrame, D
 def counter_totals(cells: DataFrame, edits: DataFrame) -> DataFrame:
     """Counter value per coordinate with at least one increment (base + applying sum)."""
     applying, base = counter_increments(cells, edits)
-    sums = applying.groupBy(*COORD).agg(F.sum("amount").alias("_s"))
+    sums = applying.groupBy(*COORD).agg(F.sum(F.col("amount").cast("decimal(38,0)")).alias("_s"))
     return (base.join(sums, COORD, "left")
-            .select(*COORD, (F.col("base") + F.coalesce("_s", F.lit(0))).alias("total")))
+            .select(*COORD, (F.col("base") + F.coalesce("_s", F.lit(0))).cast("bigint").alias("total")))
 
 
 def counter_steps(cells: DataFrame, edits: DataFrame, bucket: int = 1 << 20) -> DataFrame:
     """Counter value after each applying increment, in write order (bucketed prefix sum)."""
     inc, _ = counter_increments(cells, edits)
     stepped = running_before(inc, COORD, F.floor(F.col("seq") / F.lit(bucket)), ["seq"],
-                             F.col("amount"), "sum", "_before")
+                             F.col("amount").cast("decimal(38,0)"), "sum", "_before")
     return stepped.select(*COORD, "seq", (F.col("base") + F.coalesce("_before", F.lit(0)) + F.col("amount"))
-                          .alias("value_after"))
+                          .cast("bigint").alias("value_after"))
 
 
 def append_values(cells: DataFrame, edits: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def apply_row_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_cell_versions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The newest ``n`` live versions of every column, numbered from 1."""
-    versions = C.newest_versions(C.live_versions(_cells(spark, data_dir)), n)
+    versions = C.newest_live_versions(_cells(spark, data_dir), n)
     return versions.select(*VERSION_COLUMNS, "version")
 
 

@@ -99,7 +99,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_read_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as a stream, one row per message (copies dropped within the watermark)."""
+    """The topic as a stream, one row per message, copies dropped."""
     from clickflow.streaming.sessions import distinct_stream_messages
 
     msgs = distinct_stream_messages(_topic(spark, data_dir)).select(*H.MESSAGE_ID, "kafka_ts", "value")

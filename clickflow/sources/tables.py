@@ -27,30 +27,3 @@ def select_columns(spark: SparkSession, table: str, columns: list[str]) -> DataF
         df = spark.table(table)
     return df.select(*columns)
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields too few partitions.
-
-    Row-wise parsing and decoding are CPU-bound; a small input stored as one
-    Parquet row group would otherwise run in a single task.  Large inputs split
-    into many partitions already and are returned unchanged (no shuffle).
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if partitions < target else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count runs on the (small, configuration-sized) table itself; a larger
-    table is left to adaptive execution, which picks the join from measured
-    sizes.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

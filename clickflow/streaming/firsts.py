@@ -51,7 +51,7 @@ def start_new_keys(hits: DataFrame, key: str, sink: str, checkpoint: str, trigge
         fresh = updates.where(F.col("_seen_first") == F.col("_seen_last"))
         (fresh.select(key, F.col("_first.kafka_ts").alias("first_kafka_ts"),
                       F.col("_first.sstime").alias("first_sstime"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
 
     return (new_key_rows(hits, key).writeStream.outputMode("update").foreachBatch(run_batch)
             .option("checkpointLocation", checkpoint)

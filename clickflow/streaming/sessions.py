@@ -1,38 +1,47 @@
-"""Live sessions: a visitor's hits grouped until 30 minutes pass without one."""
+"""Sessions and messages of a live stream, without a limit on how late they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.operators.sessions import SESSION_GAP_MS
+from clickflow.operators import hits as H
+from clickflow.operators.sessions import SESSION_GAP_MS, session_summaries, sessionize
+from clickflow.streaming.ingest import DEFAULT_TRIGGER
 
+STORED = "kafka_partition int, kafka_offset bigint, uvid string, sstime bigint"
 
-def distinct_stream_messages(hits: DataFrame, delay: str = "1 hour") -> DataFrame:
+
+def distinct_stream_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies (same partition and offset) of a message.
 
-    Copies carry the message's own arrival time, so they fall in the same
-    watermark window and only a bounded amount of state is kept.
+    The ids seen stay in the state store for good: with a watermark, a partition that lags
+    behind the others would lose its messages.
+    """
+    return messages.dropDuplicates(["kafka_partition", "kafka_offset"])
+
+
+def start_session_hits(hits: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Collect the stream's hits for sessions, one folder per micro-batch.
+
+    A replayed batch replaces its own folder.
     """
-    return (hits.withWatermark("kafka_ts", delay)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("kafka_partition", "kafka_offset", "uvid", "sstime").write.mode("overwrite").parquet(
+            f"{store}/batch_id={batch_id}")
+
+    return (hits.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def live_sessions(hits: DataFrame, gap_ms: int = SESSION_GAP_MS, lateness: str = "4 days") -> DataFrame:
-    """One row per closed session: uvid, session_start, session_end, hits.
+def closed_sessions(spark: SparkSession, store: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One row per session of the collected hits: uvid, session_start, session_end, hits.
 
-    Redelivered copies of a message (same partition and offset, same hit time)
-    are dropped first, under the same event-time watermark.  Spark's session
-    window merges a hit that comes at most ``gap_ms`` after the previous one
-    (a gap of exactly ``gap_ms`` continues the session), the batch rule.  Sessions are emitted
-    once, when the event-time watermark (latest hit time minus ``lateness``)
-    passes their end, so any hit no later than ``lateness`` still joins or
-    merges sessions before they are emitted.
+    Call it when the input has ended.  A late hit can join or merge any earlier session, so only
+    then is every session final, and each is returned once.
     """
-    timed = (hits.withColumn("event_time", F.timestamp_millis("sstime"))
-             .withWatermark("event_time", lateness)
-             .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
-    return (timed.groupBy("uvid", F.session_window("event_time", f"{gap_ms} milliseconds"))
-            .agg(F.min("sstime").alias("session_start"), F.max("sstime").alias("session_end"),
-                 F.count(F.lit(1)).alias("hits"))
-            .select("uvid", "session_start", "session_end", "hits"))
+    stored = spark.read.schema(STORED).parquet(store).drop("batch_id")
+    hits = H.distinct_messages(stored).withColumn("url", F.lit(None).cast("string"))
+    sessions = session_summaries(sessionize(hits, H.MESSAGE_ID, gap_ms=gap_ms), H.MESSAGE_ID)
+    return sessions.select("uvid", "session_start", "session_end", "hits")

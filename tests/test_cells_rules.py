@@ -62,3 +62,27 @@ def test_get_rows_with_column_list(spark):
     keys = spark.createDataFrame([("a",), ("zz",)], "row_key string")
     rows = C.get_rows(c, keys, ["f:y"]).collect()
     assert [(r.row_key, {k: bytes(v) for k, v in r.columns.items()}) for r in rows] == [("a", {"f:y": b"2"})]
+
+
+def test_counter_sums_beyond_64_bits_on_the_way(spark):
+    base = (-10 & (2**64 - 1)).to_bytes(8, "big")
+    c = _cells(spark, [("r", "stat", "pv", 10, 1, "put", base)])
+    edits = spark.createDataFrame([("r", "stat", "pv", 11, 2, "incr", 2**63 - 1, None), ("r", "stat", "pv", 12, 3, "incr", 5, None)],
+                                  "row_key string, family string, qualifier string, ts long, seq long, kind string, amount long, fragment string")
+    assert [r.total for r in C.counter_totals(c, edits).collect()] == [2**63 - 6]
+
+
+def test_scans_come_back_in_key_order(spark):
+    c = _cells(spark, [(k, "f", q, 10, i, "put", b"v") for i, (k, q) in enumerate(
+        [("b", "2"), ("d", "1"), ("a", "1"), ("b", "1"), ("c", "1")])])
+    current = C.current_versions(c)
+    assert [(r.row_key, r.qualifier) for r in C.scan_rows(current, "c", 2, reverse=True).collect()] == [("c", "1"), ("b", "1"), ("b", "2")]
+    assert [r.row_key for r in C.scan_rows(current, "b", 2).collect()] == ["b", "b", "c"]
+
+
+def test_versions_are_reduced_before_markers_are_joined(spark):
+    c = _cells(spark, [("r", "f", "q", t, t, "put", b"v") for t in (1, 2, 3)] + [("r", "f", "q", 2, 9, "delete_column", None)])
+    assert [(r.ts, r.version) for r in C.newest_live_versions(c, 2).collect()] == [(3, 1)]
+    assert C.as_of(C.live_versions(c), 2).count() == 0
+    plan = C.current_versions(c)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # the join stands above the aggregate

@@ -148,42 +148,68 @@ def test_collector_stream_restart(spark, con):
     assert_same(out, con, collector_plan.COLLECT_BEACON_LINES_SQL)
 
 
-def test_live_sessions_restart_equals_batch(spark, staged):
-    import datetime as dt
-
+def test_sessions_restart_and_late_hits_equal_batch(spark, staged):
     from clickflow.operators import sessions as S
     from clickflow.schemas import LOG_TOPIC
     from clickflow.streaming.firsts import stream_hits
-    from clickflow.streaming.sessions import live_sessions
+    from clickflow.streaming.sessions import closed_sessions, start_session_hits
 
     _, parts = staged
     folder, base = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
-    for i in (0, 1):
-        _drop(folder, f"part-{i}.parquet", parts[i])
 
     def start():
         hits = stream_hits(read_topic_files(spark, folder, max_files_per_trigger=1))
-        return (live_sessions(hits).writeStream.format("parquet").option("path", f"{base}/out")
-                .option("checkpointLocation", f"{base}/ck").outputMode("append").trigger(**ONCE).start())
+        return start_session_hits(hits, f"{base}/store", f"{base}/ck", ONCE)
 
+    # The oldest hits come last, weeks late, with copies of earlier messages.
+    for names in ((2, 3), (1, 0)):
+        for i in names:
+            _drop(folder, f"part-{9 - i}.parquet", parts[i])
+        _run(start)
+    _drop(folder, "part-copies.parquet", parts[2].slice(0, 200))
     _run(start)
-    for i in (2, 3):
-        _drop(folder, f"part-{i}.parquet", parts[i])
-    _drop(folder, "part-4-copies.parquet", parts[2].slice(0, 200))
-    # A made-up end-of-input hit far in the future closes every real session.
-    far = 4102444800000
-    marker = "|".join([""] * 13 + ["end-of-input", f"0_0_{far}", "0.0.0.0"])
-    spark.createDataFrame([(-1, 0, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), "site_hits", marker)],
-                          LOG_TOPIC).coalesce(1).write.mode("append").parquet(folder)
-    _run(start)
-    got = spark.read.schema("uvid string, session_start bigint, session_end bigint, hits bigint") \
-        .parquet(f"{base}/out").where("uvid <> 'end-of-input'")
+    got = closed_sessions(spark, f"{base}/store")
     batch_hits = H.parse_log_lines(read_table(spark, data_dir(SCALE), "log_lines"))
     want = S.session_summaries(S.sessionize(batch_hits, H.MESSAGE_ID), H.MESSAGE_ID) \
         .select("uvid", "session_start", "session_end", "hits")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_partition_hours_behind_loses_no_message(spark):
+    import datetime as dt
+
+    from clickflow.schemas import LOG_TOPIC
+    from clickflow.streaming.sessions import distinct_stream_messages
+
+    folder, base = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
+    for n, hour in enumerate((20, 21, 3, 3)):  # made-up messages; the last is a copy
+        row = (min(n, 2), 7, dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc), "site_hits", "x")
+        spark.createDataFrame([row], LOG_TOPIC).write.mode("append").parquet(folder)
+        _run(lambda: distinct_stream_messages(read_topic_files(spark, folder)).writeStream.format("parquet")
+             .option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck").trigger(**ONCE).start())
+    assert spark.read.schema(LOG_TOPIC).parquet(f"{base}/out").count() == 3
+
+
+def test_any_hit_time_passes_ingest_and_report(spark):
+    import datetime as dt
+
+    from clickflow.operators.ingest import ingest, read_history
+    from clickflow.schemas import LOG_TOPIC
+
+    base = tempfile.mkdtemp(prefix="out-")
+    lines = ["|".join(["u"] * 13 + ["123", f"1_0_{ms}", "1.2.3.4"])  # made-up hits with wrong client clocks
+             for ms in ("1772323200000", "1772323200000000", "999999999999999999")]
+    ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    messages = spark.createDataFrame([(0, i, ts, "site_hits", v) for i, v in enumerate(lines)], LOG_TOPIC)
+    for _ in range(2):
+        ingest(messages, f"{base}/history", f"{base}/quarantine")
+        assert read_history(spark, f"{base}/history").count() == 3
+    for batch_id in (0, 1):
+        report.process_batch(messages, batch_id, f"{base}/state", f"{base}/report", f"{base}/bad")
+        totals = spark.read.parquet(f"{base}/report").where("reporttime = date'2026-03-01'").collect()
+        assert [r.pv for r in totals] == [1]
+
+
 def test_text_folder_reads_each_file_once(spark):
     from clickflow.sources.text import read_text_stream
 
@@ -218,7 +244,11 @@ def test_compacted_report_state_continues(spark, staged, con):
                                          f"{base}/quarantine", f"{base}/ck", ONCE)
 
     _run(lambda: start(f"{base}/state"))
-    report.compact_state(spark, f"{base}/state", f"{base}/state2")
+    # A batch that crashed after its keys and before its commit must not count.
+    keys = spark.read.schema(report.KEY_SCHEMA).parquet(f"{base}/state/keys").where("kind = 'msg'").drop("batch_id")
+    keys.withColumn("key", F.concat("key", F.lit("x"))).write.partitionBy("kind", "day").parquet(f"{base}/state/keys/batch_id=2")
+    report.compact_state(spark, f"{base}/state", f"{base}/state2", f"{base}/ck")
+    assert spark.read.parquet(f"{base}/state2/keys").where("key like '%x'").count() == 0
     assert spark.read.parquet(f"{base}/state2/keys").select("batch_id").distinct().count() == 1
     for i in (2, 3):
         _drop(folder, f"part-{i}.parquet", parts[i])
