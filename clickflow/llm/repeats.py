@@ -21,7 +21,7 @@ from clickflow.llm.common import materialize, read_columns
 
 LENGTH, PIECE = 200, 32  # bytes of a repeated string, and of an anchor
 SYMBOL = 8  # bytes that the transforms treat as one symbol; divides LENGTH
-MERGE_BYTES = 1 << 20  # surroundings merged at a time, whole anchors together
+MERGE_BYTES = 1 << 16  # surroundings merged at a time, whole anchors together; fits a core's cache
 CHUNK = 1 << 22  # bytes searched for anchors at a time
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -168,7 +168,8 @@ def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(place, first, last)``: byte spans of ``docs(place, text)`` made of repeated strings; they may overlap."""
     table = materialize(anchor_table(docs), "anchors")
-    often = table.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join below has plain inputs and can split a frequent anchor.
+    often = materialize(table.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
     # From here on only pieces that occur more than once.
     table = materialize(table.join(often, "anchor"), "repeated-anchors")
     around = table.groupBy("anchor", "around").agg(
