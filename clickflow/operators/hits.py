@@ -34,16 +34,17 @@ def valid_hits(messages: DataFrame, keep: list[str] = MESSAGE_ID, value: str = "
 
 
 def parse_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,
-                    value: str = "value", extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed hits: one row per distinct valid message (``ids``, ``extra``, hit columns).
+                    value: str = "value", extra: tuple[str, ...] = (),
+                    columns: list[str] = HIT_COLUMNS) -> DataFrame:
+    """Typed hits: one row per distinct valid message (``ids``, ``extra``, ``columns``).
 
-    The typed columns are projected before the de-duplicating shuffle, so only
-    the short id, time and address fields cross the network, not the raw line.
+    The columns are projected before the de-duplicating shuffle, so a job that
+    names only short id and time columns sends no URL over the network.
     """
     keep = [*ids, *extra]
     # Copies of a message are identical rows, so a plain distinct (a hash
     # aggregate on the projected columns, no per-column buffers) merges them.
-    return valid_hits(messages, keep, value).select(*keep, *HIT_COLUMNS).distinct()
+    return valid_hits(messages, keep, value).select(*keep, *columns).distinct()
 
 
 def rejected_log_lines(messages: DataFrame, ids: list[str] = MESSAGE_ID,

@@ -84,3 +84,32 @@ def session_hit_numbers(hits: DataFrame, ids: list[str], keys: tuple[str, ...] =
     bucket = F.floor(F.col(time) / F.lit(bucket_ms))
     out = running_before(hits, list(keys), bucket, [time, *ids], F.lit(1), "count", "hit_no")
     return out.withColumn("hit_no", F.col("hit_no").cast("int"))
+
+
+def session_length_histogram(summaries: DataFrame) -> DataFrame:
+    """Sessions per start day and length bucket: 1 hit, 2-5, 6-20, 21 or more."""
+    n = F.col("hits")
+    bucket = F.when(n == 1, "1").when(n <= 5, "2-5").when(n <= 20, "6-20").otherwise("21+")
+    return summaries.groupBy("reporttime", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def page_transitions(sessionized: DataFrame, page: str = "page", visitor: str = "uvid",
+                     block: int = 10_000) -> DataFrame:
+    """Steps from one page straight to the next within a session, per pair of pages.
+
+    A session is cut into blocks of ``block`` consecutive hits, and the last hit of
+    each block is repeated at the head of the next.  Every step then lies within one
+    block, so an endless session is spread over many tasks.  Sessions are counted
+    from one row per pair and session.
+    """
+    n = F.col("hit_no")
+    own = F.floor(n / F.lit(block))
+    blocks = F.when((n + 1) % block == 0, F.array(own, own + 1)).otherwise(F.array(own))
+    session = [visitor, "session_start"]
+    dealt = sessionized.select(*session, "hit_no", F.col(page).alias("to_page"), F.explode(blocks).alias("_block"))
+    w = Window.partitionBy(*session, "_block").orderBy("hit_no")
+    steps = (dealt.withColumn("_no", F.row_number().over(w)).withColumn("from_page", F.lag("to_page").over(w))
+             .where(F.col("_no") > 1))
+    per_session = steps.groupBy("from_page", "to_page", *session).agg(F.count(F.lit(1)).alias("_steps"))
+    return per_session.groupBy("from_page", "to_page").agg(F.sum("_steps").alias("steps"),
+                                                           F.count(F.lit(1)).alias("sessions"))

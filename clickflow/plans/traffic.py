@@ -15,6 +15,8 @@ from clickflow.sources.tables import read_table
 
 IDS = H.MESSAGE_ID
 ORDER = ["sstime", *IDS]
+# Hit columns of jobs that count keys over time and return no URL.
+KEY_COLUMNS = ["uvid", "ssid", "cip", "sstime", "reporttime"]
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +27,15 @@ def _message_key() -> F.Column:
     return F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
 
 
-def hits_of(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), reuse: bool = False) -> DataFrame:
-    """Distinct valid hits of the log topic.
+def hits_of(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), reuse: bool = False,
+            columns: list[str] = H.HIT_COLUMNS) -> DataFrame:
+    """Distinct valid hits of the log topic, with the hit ``columns`` that the job reads.
 
     With ``reuse`` (a job that reads the hits in several branches) the hits are
     checkpointed once to the shared checkpoint folder, so the raw topic is not
     scanned, parsed and de-duplicated again for every branch, and lineage is cut.
     """
-    hits = H.parse_log_lines(_messages(spark, data_dir), extra=extra)
+    hits = H.parse_log_lines(_messages(spark, data_dir), extra=extra, columns=columns)
     if reuse:
         checkpoint_root(spark)
         hits = hits.checkpoint(eager=True)
@@ -93,7 +96,7 @@ def daily_metrics_half_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """First time, first day and hit count of every address and visitor."""
-    return metrics.first_seen_keys(hits_of(spark, data_dir))
+    return metrics.first_seen_keys(hits_of(spark, data_dir, columns=KEY_COLUMNS))
 
 
 def accumulate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +109,14 @@ def accumulate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit: pv = 1 and the four first-visit flags."""
-    out = flags.hit_metrics(hits_of(spark, data_dir, reuse=True), IDS)
+    out = flags.hit_metrics(hits_of(spark, data_dir, reuse=True, columns=KEY_COLUMNS), IDS)
     return out.select(*IDS, "reporttime", "sstime", "uvid", "ssid", "cip", "pv", *flags.FLAGS)
 
 
 def hit_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hit flags under half-day periods and arrival order."""
     arrival = ["kafka_ts", *IDS]
-    out = flags.as_coded_flags(hits_of(spark, data_dir, extra=("kafka_ts",), reuse=True), arrival)
+    out = flags.as_coded_flags(hits_of(spark, data_dir, extra=("kafka_ts",), reuse=True, columns=KEY_COLUMNS), arrival)
     return out.select(*IDS, "reporttime", "period", "sstime", "pv", *flags.FLAGS)
 
 
@@ -124,13 +127,13 @@ def daily_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of strictly earlier hits per visitor-day, session-day, address, visitor."""
-    out = flags.prior_hit_counts(hits_of(spark, data_dir, reuse=True))
+    out = flags.prior_hit_counts(hits_of(spark, data_dir, reuse=True, columns=KEY_COLUMNS))
     return out.select(*IDS, "prior_visitor_day", "prior_session_day", "prior_ip", "prior_visitor")
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly samples of the day's running totals."""
-    return metrics.metric_series(flags.hit_metrics(hits_of(spark, data_dir, reuse=True), IDS))
+    return metrics.metric_series(flags.hit_metrics(hits_of(spark, data_dir, reuse=True, columns=KEY_COLUMNS), IDS))
 
 
 def dashboard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,18 +145,20 @@ def dashboard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions rebuilt from hit times (30-minute gap), logged ids ignored."""
-    out = sessions.sessionize(hits_of(spark, data_dir, reuse=True), IDS)
+    out = sessions.sessionize(hits_of(spark, data_dir, reuse=True, columns=["uvid", "sstime"]), IDS)
     return out.select(*IDS, "uvid", "session_start", "hit_no")
 
 
 def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rebuilt session."""
-    return sessions.session_summaries(sessions.sessionize(hits_of(spark, data_dir, reuse=True), IDS), IDS)
+    return sessions.session_summaries(
+        sessions.sessionize(hits_of(spark, data_dir, reuse=True, columns=["uvid", "sstime", "url"]), IDS), IDS)
 
 
 def session_hit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based position of each hit in its logged (visitor, session)."""
-    out = sessions.session_hit_numbers(hits_of(spark, data_dir, reuse=True), IDS)
+    out = sessions.session_hit_numbers(
+        hits_of(spark, data_dir, reuse=True, columns=["uvid", "ssid", "sscount", "sstime"]), IDS)
     return out.select(*IDS, "uvid", "ssid", "sscount", "hit_no")
 
 
@@ -161,17 +166,17 @@ def session_hit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's page name: the text after the last '/' of its URL."""
-    return H.with_page_name(hits_of(spark, data_dir)).select(*IDS, "url", "page_name")
+    return H.with_page_name(hits_of(spark, data_dir, columns=["url"])).select(*IDS, "url", "page_name")
 
 
 def hit_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's time-first history key with a deterministic suffix."""
-    return H.with_hit_key(hits_of(spark, data_dir)).select(*IDS, "row_key")
+    return H.with_hit_key(hits_of(spark, data_dir, columns=KEY_COLUMNS)).select(*IDS, "row_key")
 
 
 def report_day_in_zone(spark: SparkSession, data_dir: str, tz: str = "Asia/Shanghai") -> DataFrame:
     """Report day, day start and half-day start of each hit in zone ``tz``."""
-    h = hits_of(spark, data_dir)
+    h = hits_of(spark, data_dir, columns=["sstime"])
     return h.select(*IDS, "sstime", *timefn.local_day_columns(F.col("sstime"), tz))
 
 
@@ -197,7 +202,7 @@ def site_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and distinct visitors per page name and UTC hour."""
-    h = hits_of(spark, data_dir).select(timefn.hour_start_timestamp(F.col("sstime")).alias("hour"),
+    h = hits_of(spark, data_dir, columns=["sstime", "reporttime", "urlname", "uvid"]).select(timefn.hour_start_timestamp(F.col("sstime")).alias("hour"),
                                         "reporttime", "urlname", "uvid")
     return metrics.traffic_by(h, ["hour", "reporttime", "urlname"])
 
