@@ -21,8 +21,14 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each decodable request as one log line, published as text files."""
-    lines = collector.beacons_to_lines(_requests(spark, data_dir))
+    """Each decodable request as one log line, published as text files.
+
+    Requests are decoded once, into a table of request ids and lines; the text is
+    published from that table.
+    """
+    index = table_path(spark, data_dir, "beacon_line_index")
+    collector.beacons_to_lines(_requests(spark, data_dir)).write.mode("overwrite").parquet(index)
+    lines = spark.read.schema("request_id bigint, line string").parquet(index)
     write_lines(lines, table_path(spark, data_dir, "beacon_lines"))
     return lines
 

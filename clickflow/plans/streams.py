@@ -87,6 +87,15 @@ def stream_collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.schema("request_id bigint, line string").parquet(f"{base}/index")
 
 
+def stream_publish_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracker requests streamed into messages of the log topic; returns the published messages."""
+    base = work_path(spark, "streams", "publisher", fresh=True)
+    messages = collector.topic_messages(collector.read_request_files(spark, data_dir, "beacon_requests.parquet"))
+    collector.start_publisher(messages, f"{base}/checkpoint", "parquet", {"path": f"{base}/topic"},
+                              ONCE).awaitTermination()
+    return spark.read.schema(messages.schema).parquet(f"{base}/topic")
+
+
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report kept current from the topic stream over stored history and totals."""
     base = work_path(spark, "streams", "report", fresh=True)
@@ -136,6 +145,10 @@ FROM hits GROUP BY uvid
 
 STREAM_COLLECT_BEACON_LINES_SQL = COLLECT_BEACON_LINES_SQL
 
+STREAM_PUBLISH_LOG_TOPIC_SQL = f"""
+SELECT request_id, 'site_hits' AS topic, line AS value FROM ({COLLECT_BEACON_LINES_SQL})
+"""
+
 STREAM_READ_LOG_TOPIC_SQL = READ_LOG_TOPIC_SQL
 
 STREAM_DAILY_REPORT_SQL = HITS_SQL + """

@@ -8,6 +8,8 @@ from tests.compare import assert_same, data_dir, duck
 CASES = {
     "ingest_log_history": (ingest, ingest.INGEST_LOG_HISTORY_SQL),
     "report_sql_store": (store, store.REPORT_SQL_STORE_SQL),
+    "stream_report_sql_store": (store, store.STREAM_REPORT_SQL_STORE_SQL),
+    "stream_publish_log_topic": (streams, streams.STREAM_PUBLISH_LOG_TOPIC_SQL),
     "stream_ingest_history": (streams, streams.STREAM_INGEST_HISTORY_SQL),
     "stream_daily_first_visitors": (streams, streams.STREAM_DAILY_FIRST_VISITORS_SQL),
     "stream_daily_first_sessions": (streams, streams.STREAM_DAILY_FIRST_SESSIONS_SQL),
