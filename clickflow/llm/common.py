@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.session import work_path
 
@@ -17,5 +19,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_place(rows: DataFrame, name: str = "place") -> DataFrame:
+    """Add ``name``, a number of each row that every scan of the table gives alike.
+
+    ``rows`` is a Parquet table, or a selection from one; other frames are written first.  The
+    number comes from the file and the row's position in it.  Spark's own running ids follow
+    the cut of a scan into tasks, which changes when executors come or go.
+    """
+    try:
+        placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return with_place(materialize(rows, "placed"), name)
+    paths = sorted(r[0] for r in placed.select("_file").distinct().collect())  # the driver lists them for any scan
+    first = rows.sparkSession.createDataFrame([(path, i << 40) for i, path in enumerate(paths)], "_file string, _first long")
+    return placed.join(F.broadcast(first), "_file").select(*rows.columns, (F.col("_first") + F.col("_row")).alias(name))
+
+
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*columns)

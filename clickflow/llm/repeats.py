@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import materialize, read_columns
+from clickflow.llm.common import materialize, read_columns, with_place
 
 LENGTH, PIECE = 200, 32  # bytes of a repeated string, and of an anchor
 SYMBOL = 8  # bytes that the transforms treat as one symbol; divides LENGTH
@@ -194,11 +194,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``(doc_id, n_bytes, n_removed, n_spans, kept)`` per row, with ``kept`` the remaining
     bytes.  Strings do not cross rows, and repeated rows count as repeats.  A null text is
-    empty.  Rows are told apart by their place in the input, which must be a table read from
-    files.  The differing surroundings of one anchor meet in one task, at most 368 bytes each.
+    empty.  Rows are told apart by their place in the table.  The differing surroundings of one anchor meet in one task, at most 368 bytes each.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("place"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = with_place(docs.select("doc_id", "text")).select("place", F.col("doc_id").cast("long").alias("doc_id"),
+                                                            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     spans = repeated_spans(docs.select("place", "text")).groupBy("place").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
 

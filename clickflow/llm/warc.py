@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import read_columns
+from clickflow.llm.common import read_columns, with_place
 from clickflow.session import work_path
 
 BREAK = "\r\n"
@@ -29,12 +29,12 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     Adds ``record_id``, ``payload_digest``, ``record_type`` and ``refers_to_id``.  Of equal
     payloads of at least ``min_bytes`` the smallest page id is the response (null ids come
-    last; among repeated rows one is taken).  Rows are told apart by their place in
-    the input, which must be a table read from files.  Null html is an empty payload.
+    last; among repeated rows one is taken).  Rows are told apart by their place in the
+    table.  Null html is an empty payload.
     """
-    records = pages.select(
+    records = with_place(pages.select("page_id", "url", "html")).select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), F.monotonically_increasing_id().alias("place"))
+        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), "place")
     shared = F.octet_length("html") >= min_bytes
     records = records.withColumn("payload_digest", F.sha2("html", 256)).withColumn(
         "record_id", F.format_string("urn:page:%s:%d", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "place"))

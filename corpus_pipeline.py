@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import materialize
+from clickflow.llm.common import materialize, with_place
 from clickflow.llm.decontaminate import benchmark_matches
 from clickflow.llm.language_id import UNKNOWN, identify, text_model
 from clickflow.llm.packing import pack_documents
@@ -19,7 +19,7 @@ from clickflow.llm.simhash import near_duplicates
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("place_in_table", F.monotonically_increasing_id())
+    return with_place(docs, "place_in_table")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
