@@ -4,9 +4,10 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 
 from clickflow.operators import hits as H, lookup
-from clickflow.operators.ingest import HISTORY_COLUMNS, append_history, read_history
+from clickflow.operators.ingest import HISTORY_COLUMNS, append_history, ingest, offset_ranges, read_history
 from clickflow.plans import cells, collector, history, keyed, traffic
 from clickflow.sources.tables import read_table
 from clickflow.sources.topic import decode_kafka_records
@@ -56,6 +57,25 @@ def test_time_range_prunes_day_partitions(spark):
     assert days <= {dt.date(2026, 3, 10)}
 
 
+def test_late_batches_read_no_more_stored_messages(spark):
+    folder = tempfile.mkdtemp(prefix="history-")
+    topic = read_table(spark, data_dir("sf0.001"), "log_lines").where("kafka_partition = 0")
+    last = topic.selectExpr("max(kafka_offset) as n").first().n
+    step, read = last // 5 + 1, []
+    for low in range(0, last + 1, step):
+        span = [Row(kafka_partition=0, low=low, high=low + step - 1)]
+        if low:
+            stored = spark.read.parquet(f"{folder}/h").where(offset_ranges(span))
+            assert stored.collect() == []
+            scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+            read.append(scan.metrics().apply("numOutputRows").value())
+        ingest(topic.where(offset_ranges(span)), f"{folder}/h", f"{folder}/q")
+    assert read == [0, 0, 0, 0]
+    stored = read_history(spark, f"{folder}/h").count()
+    ingest(topic, f"{folder}/h", f"{folder}/q")
+    assert read_history(spark, f"{folder}/h").count() == stored > 0
+
+
 def test_kafka_records_decode_to_messages(spark):
     raw = spark.createDataFrame(
         [(b"k", bytearray("a|b".encode()), "site_hits", 3, 42, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), 0)],
