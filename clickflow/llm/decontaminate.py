@@ -1,6 +1,7 @@
 """Finding benchmark items inside training documents.
 
-Windows as long as an item are fingerprinted by SimHash over weighted five-word shingles.
+Windows as long as an item are fingerprinted by SimHash over weighted five-word shingles; a
+document shorter than the item is one window.
 An index of fingerprint blocks finds every item within the bit radius, and the exact
 weighted similarity of the shingles decides.
 """
@@ -76,6 +77,11 @@ class ItemIndex:
         signs = votes[starts + size] - votes[starts] > 1e-9
         return np.packbits(signs, axis=1, bitorder="little").view("<u8")[:, 0]
 
+    def windows(self, words: list[str], low: int, high: int, size: int) -> tuple[np.ndarray, list[int]]:
+        """Shingles from ``low`` on, and fingerprints of the ``size``-word windows that start in ``low..high``."""
+        hashes = shingle_hashes(words[low:high + size])
+        return hashes, self.window_prints(hashes, np.arange(high - low + 1), size - SHINGLE + 1).tolist()
+
     def weighted_similarity(self, a: Counter, b: Counter) -> float:
         shared = total = 0.0
         for h in a.keys() | b.keys():
@@ -104,27 +110,25 @@ class ItemIndex:
             for size in self.sizes_of_code[code]:
                 reach[size].append(at)
         best: dict[int, tuple[float, int, int]] = {}
+        whole = self.windows(words, 0, 0, len(words)) if max(reach, default=0) > len(words) else None
         for size, anchors in reach.items():
-            if size > len(words):
-                continue
+            span = min(size, len(words))
             anchors = np.array(anchors)
             for group in np.split(anchors, np.flatnonzero(np.diff(anchors) > size) + 1):
                 low = max(0, group[0] - size + SHINGLE)
-                high = min(len(words) - size, group[-1])
+                high = min(len(words) - span, group[-1])
                 if low > high:
                     continue
-                hashes = shingle_hashes(words[low:high + size])
-                steps = np.arange(high - low + 1)
-                prints = self.window_prints(hashes, steps, size - SHINGLE + 1)
-                for step, mark in zip(steps.tolist(), prints.tolist()):
+                hashes, prints = whole if size > len(words) else self.windows(words, low, high, size)
+                for step, mark in enumerate(prints):
                     near = {n for b in range(BLOCKS) for n in self.by_block.get((size, b, mark >> BLOCK_BITS * b & 255), ())}
                     for n in near:
                         if (int(self.prints[n]) ^ mark).bit_count() <= self.radius:
                             item_id, _, shingles = self.items[n]
-                            found = Counter(hashes[step:step + size - SHINGLE + 1].tolist())
+                            found = Counter(hashes[step:step + span - SHINGLE + 1].tolist())
                             score = self.weighted_similarity(found, shingles)
                             if score >= self.similarity and score > best.get(n, (0,))[0]:
-                                best[n] = (score, int(low) + step, size)
+                                best[n] = (score, int(low) + step, span)
         for n, (score, first, size) in best.items():
             yield self.items[n][0], score, first, size
 

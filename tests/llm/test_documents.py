@@ -32,6 +32,15 @@ def test_benchmark_items_are_found_at_their_place(spark):
     assert benchmark_matches(frame, bench.limit(0)).count() == 0
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(spark):
+    item = words(random.Random(2), 60)
+    docs = spark.createDataFrame([(1, " ".join(item[:-1])), (2, " ".join(item[2:])), (3, " ".join(item[:20]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item)), (6, " ".join(item[:6] + words(random.Random(3), 80)))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (round(r.similarity, 2), r.first_word, r.n_words) for r in benchmark_matches(docs, bench).collect()}
+    assert found.keys() == {(1, 5), (2, 5)}
+    assert found[1, 5][0] > 0.95 and found[1, 5][1:] == (0, 59) and found[2, 5][1:] == (0, 58)
+
+
 def test_certain_spans_follow_the_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
