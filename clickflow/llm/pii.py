@@ -67,8 +67,10 @@ def certain_spans(text: str) -> list[Span]:
 CANDIDATES = {
     "email": re.compile(r"[\w.+-]{1,64}[ ]?[\[(]?\b(?:at|AT)\b[\])]?[ ]?[\w-]{1,63}(?:[ ]?[\[(]?\b(?:dot|DOT)\b[\])]?[ ]?[\w-]{2,63}){1,4}"),
     "phone": re.compile(r"(?<![\w.+])\(?[0-9]{2,4}\)?(?:[ ./-]?[0-9]{2,7}){1,5}(?![\w])"),
-    "secret": re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api[_-]?key|key)[\"' ]{0,2}[=:][\"' ]{0,2}([^\s\"']{6,256})"),
+    "secret": re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api[_-]?key|key)[\"' ]{0,2}[=:][\"' ]{0,2}(?=[^\s\"']{6})"),
 }
+value_at = re.compile(r"[^\s\"']+").match
+FEATURE_CHARS = 512  # of a candidate, what its features read
 CUES = {
     "email": re.compile(r"(?i)mail|contact|write|@"),
     "phone": re.compile(r"(?i)phone|tel|call|mobile|cell|fax|dial|reach"),
@@ -83,12 +85,15 @@ def candidate_spans(text: str) -> Iterator[tuple[str, int, int]]:
     if has_digit(text):
         yield from (("phone", *m.span()) for m in CANDIDATES["phone"].finditer(text) if len(digits_of(m[0])) >= 7)
     if "=" in text or ":" in text:
-        yield from (("secret", *m.span(1)) for m in CANDIDATES["secret"].finditer(text))
+        end = 0
+        for m in CANDIDATES["secret"].finditer(text):  # a value may hold further ones, up to the same end
+            end = end if m.end() < end else value_at(text, m.end()).end()
+            yield "secret", m.end(), end
 
 
 def features(kind: str, text: str, start: int, end: int) -> list[float]:
     """Format of the span and words before it."""
-    span, before, after = text[start:end], text[max(0, start - 30):start], text[end:end + 1]
+    span, before, after = text[start:min(end, start + FEATURE_CHARS)], text[max(0, start - 30):start], text[end:end + 1]
     counts, digits = Counter(span), digits_of(span)
     groups = [len(g) for g in re.findall("[0-9]+", span)]
     entropy = -sum(n / len(span) * math.log2(n / len(span)) for n in counts.values())
@@ -145,15 +150,22 @@ class CandidateModel:
         return 1 / (1 + math.exp(-2 * total))
 
     def spans(self, text: str) -> list[Span]:
-        """Certain spans, and the accepted candidates that overlap neither those nor a likelier one."""
-        found, certain = [], certain_spans(text)
+        """Certain spans, and the accepted candidates that overlap neither those nor a likelier one.
+
+        A credential is kept whole around other spans inside it, such as a run of digits like a card's.
+        """
+        found, certain, secret_to = [], certain_spans(text), 0
         for kind, start, end in candidate_spans(text):
+            if kind == "secret" and start < secret_to:
+                continue
             p = self.probability(features(kind, text, start, end))
             if p >= self.thresholds[kind]:
                 found.append((-p, start, end, kind))
+                secret_to = end if kind == "secret" else secret_to
         kept = list(certain)
         for _, start, end, kind in sorted(found):
-            if all(end <= a or b <= start for a, b, _ in kept):
+            least = 6 if kind == "secret" else end - start  # characters outside each other span
+            if all(end - start - max(0, min(b, end) - max(a, start)) >= least for a, b, _ in kept):
                 kept.append((start, end, kind))
         return sorted(kept, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -69,6 +69,18 @@ def test_redaction_keeps_columns_and_clean_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_long_credentials_are_redacted_to_their_end(spark):
+    rng = random.Random(5)  # the credentials are made up for the test
+    make = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_", k=n))
+    model = pii.train_candidate_model(spark)
+    for value in (make(40), make(257), f"{make(36)}.{make(700)}.{make(43)}", make(5000), f"{make(400)}x4111111111111111x{make(300)}"):
+        text = f'login with token="{value}" and go on'
+        assert pii.redacted(text, model.spans(text)) == 'login with token="[SECRET]" and go on'
+    inner = f"key:{'la' * 300};password={make(30)} end"
+    assert pii.redacted(inner, model.spans(inner)).endswith("password=[SECRET] end")
+    model.spans("key:" * 50_000)
+
+
 def test_toxicity_ranks_unseen_texts(spark):
     rng = random.Random(2)
     make = lambda bad: " ".join([*words(rng, 40), *(["vile"] if bad else []), *words(rng, 10)])
