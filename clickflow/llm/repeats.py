@@ -22,6 +22,7 @@ from clickflow.llm.common import materialize, read_columns, with_place
 LENGTH, PIECE = 200, 32  # bytes of a repeated string, and of an anchor
 SYMBOL = 8  # bytes that the transforms treat as one symbol; divides LENGTH
 MERGE_BYTES = 1 << 16  # surroundings merged at a time, whole anchors together; fits a core's cache
+TOGETHER = 4096  # differing surroundings of one anchor merged at a time; more are regrouped first
 CHUNK = 1 << 22  # bytes searched for anchors at a time
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -150,6 +151,7 @@ def merge_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield spans()
 
 
+SURROUNDING = "anchor long, place long, low int, single boolean, text binary"
 SPAN_TYPES = [pa.int64(), pa.int64(), pa.int64()]
 
 
@@ -165,6 +167,61 @@ def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          names=["anchor", "place", "low", "single", "text"])
 
 
+def narrow_surroundings(bits: int):
+    """Split surroundings by the distance from a string's start to its anchor, in ranges of ``2**bits``.
+
+    Strings of one range have bytes in common; their hash replaces ``anchor``, as equal strings agree in
+    it.  ``at`` is the anchor's place in ``text``, null if not looked up yet.
+    """
+    digest = xxhash.xxh64_intdigest
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for anchor, place, low, single, text, at in zip(*(c.to_pylist() for c in batch.columns)):
+                if at is None:
+                    at = next(i for i in range(len(text)) if signed(digest(text[i:i + PIECE])) == anchor)
+                nearest = at - len(text) + LENGTH
+                for part in range(nearest >> bits, (at >> bits) + 1):
+                    near, far = part << bits, (part + 1 << bits) - 1
+                    common = signed(digest(text[at - near:at - far + LENGTH], part))
+                    start = at - min(far, at)
+                    piece = text[start:at - max(near, nearest) + LENGTH]
+                    rows.append((common, place, low + start, single, piece, at - start, signed(digest(piece))))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip([*zip(*rows)] or [[]] * 7, kinds)],
+                                             names=["anchor", "place", "low", "single", "text", "at", "around"])
+
+    return run
+
+
+def regroup_surroundings(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repeated spans of frequent anchors' surroundings, and the undecided rest in groups of at most ``TOGETHER``.
+
+    Each step halves the range of string starts, settles what became equal by counting, and drops
+    what is alone.  In the last step a range is one string, so nothing is left undecided.
+    """
+    spans = rest = None
+    texts = texts.withColumn("at", F.lit(None).cast("int"))
+    for bits in reversed(range((LENGTH - PIECE).bit_length())):
+        parts = materialize(texts.mapInArrow(narrow_surroundings(bits), f"{SURROUNDING}, at int, around long"), "narrowed")
+        variants = materialize(parts.groupBy("anchor", "around").agg(
+            *[F.first(c).alias(c) for c in ("place", "low", "text", "at")],
+            (F.first("single") & (F.count("*") == 1)).alias("single"), F.count("*").alias("n")), "narrowed-variants")
+        equal = parts.where("single").join(variants.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
+            "place", F.col("low").cast("long").alias("first"), (F.col("low") + F.length("text")).cast("long").alias("last"))
+        groups = materialize(variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("single").alias("open")).where(
+            "variants > 1 and open"), "narrowed-groups")
+        columns = "anchor", "place", "low", "single", "text"
+        few = variants.join(groups.where(F.col("variants") <= TOGETHER).select("anchor"), "anchor").select(*columns)
+        spans, rest = (equal, few) if spans is None else (spans.unionByName(equal), rest.unionByName(few))
+        many = groups.where(F.col("variants") > TOGETHER).select("anchor")
+        if many.isEmpty():
+            break
+        texts = variants.join(many, "anchor").select(*columns, "at")
+    return spans, rest
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(place, first, last)``: byte spans of ``docs(place, text)`` made of repeated strings; they may overlap."""
     table = materialize(anchor_table(docs), "anchors")
@@ -178,12 +235,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Copies of a surrounding are repeated as a whole.
     copied = table.join(variants.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
         "place", F.col("low").cast("long").alias("first"), (F.col("high") + LENGTH).cast("long").alias("last"))
-    differing = variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where(
-        "variants > 1 and least = 1").select("anchor")
-    wanted = variants.join(differing, "anchor").groupBy("place").agg(F.collect_list(F.struct(
-        "anchor", "low", "high", (F.col("n") == 1).alias("single"))).alias("wanted"))
-    texts = docs.join(wanted, "place").select("place", "text", "wanted").mapInArrow(
-        cut_surroundings, "anchor long, place long, low int, single boolean, text binary")
+    differing = materialize(variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where(
+        "variants > 1 and least = 1").select("anchor", "variants"), "differing-anchors")
+
+    def surroundings(of: DataFrame) -> DataFrame:
+        wanted = variants.join(of.select("anchor"), "anchor").groupBy("place").agg(F.collect_list(F.struct(
+            "anchor", "low", "high", (F.col("n") == 1).alias("single"))).alias("wanted"))
+        return docs.join(wanted, "place").select("place", "text", "wanted").mapInArrow(cut_surroundings, SURROUNDING)
+
+    texts, many = surroundings(differing.where(F.col("variants") <= TOGETHER)), differing.where(F.col("variants") > TOGETHER)
+    if not many.isEmpty():
+        equal, rest = regroup_surroundings(surroundings(many))
+        copied, texts = copied.unionByName(equal), texts.unionByName(rest)
     partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         merge_surroundings, "place long, first long, last long")
     return copied.unionByName(partly)
@@ -194,7 +257,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``(doc_id, n_bytes, n_removed, n_spans, kept)`` per row, with ``kept`` the remaining
     bytes.  Strings do not cross rows, and repeated rows count as repeats.  A null text is
-    empty.  Rows are told apart by their place in the table.  The differing surroundings of one anchor meet in one task, at most 368 bytes each.
+    empty.  Rows are told apart by their place in the table.  At most ``TOGETHER`` differing surroundings
+    of one anchor, of 368 bytes each, are held in memory together.
     """
     docs = with_place(docs.select("doc_id", "text")).select("place", F.col("doc_id").cast("long").alias("doc_id"),
                                                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

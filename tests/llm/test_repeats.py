@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from clickflow.llm import repeats
 from clickflow.llm.repeats import LENGTH, remove_repeats, repeated_starts
 
@@ -43,6 +45,36 @@ def test_same_as_plain_search(spark, tmp_path):
     assert sum(r[1] for r in expected) > 10_000
 
 
+def common_passage(n):
+    rng = random.Random(11)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage, ends = make(700), [make(90) for _ in range(4)]
+    return [make(250) + rng.choice(ends)[rng.randrange(90):] + passage[rng.randrange(3):] + rng.choice(ends)[:rng.randrange(90)] + make(250)
+            for _ in range(n)]
+
+
+def test_frequent_passage_same_as_plain_search(spark, monkeypatch):
+    for together in (1, 20):
+        monkeypatch.setattr(repeats, "TOGETHER", together, raising=False)
+        texts = common_passage(150)
+        rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+                for r in remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+        assert [rows[i] for i in range(len(texts))] == plain(texts)
+
+
+def test_surroundings_of_a_frequent_passage_are_merged_in_small_groups(spark, monkeypatch):
+    def sizes(batches):
+        found = Counter(a for b in batches for a in b.column(0).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([-1] * len(found), pa.int64()), pa.array(found.values(), pa.int64()),
+                                          pa.array([0] * len(found), pa.int64())], names=["place", "first", "last"])
+
+    monkeypatch.setattr(repeats, "TOGETHER", 20, raising=False)
+    monkeypatch.setattr(repeats, "merge_surroundings", sizes)
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(common_passage(150))], "place long, text binary")
+    groups = [r.first for r in repeats.repeated_spans(docs).where("place = -1").collect()]
+    assert groups and max(groups) <= 20
+
+
 def test_repeated_starts():
     rng = random.Random(4)
     base = bytes(rng.choices(b"abc", k=300))
