@@ -133,13 +133,13 @@ class ItemIndex:
             yield self.items[n][0], score, first, size
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 18, similarity: float = 0.8,
+def benchmark_matches(docs: DataFrame, items: DataFrame, radius: int = 23, similarity: float = 0.8,
                       block_bytes: int = 16_000_000) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, n_words)``: items of ``items(item_id, text)`` found in
     ``docs(doc_id, text)``, each with its most similar window.
 
-    At a similarity of 0.8 fingerprints differ by 10 bits on average, with a deviation of 3;
-    the radius leaves out about one such window in 400, and none that are copies.  The
+    At a similarity of 0.8 fingerprints differ by 10 bits on average, with a deviation of 3.  The
+    radius is the largest at which some block still differs by two bits or fewer.  The
     items are taken in blocks of about ``block_bytes`` of text, each searched for in all
     documents, so what a task holds does not grow with the benchmark.  Items of fewer than
     five words have no shingle and match nothing; null texts count as empty; a repeated

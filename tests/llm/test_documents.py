@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from clickflow.llm import pii
-from clickflow.llm.decontaminate import benchmark_matches
+from clickflow.llm.decontaminate import SHINGLE, ItemIndex, benchmark_matches, shingle_hashes
 from clickflow.llm.language_id import identify, text_model
 from clickflow.llm.toxicity import score, train
 
@@ -41,6 +41,19 @@ def test_documents_shorter_than_an_item_are_compared_whole(spark):
     assert found[1, 5][0] > 0.95 and found[1, 5][1:] == (0, 59) and found[2, 5][1:] == (0, 58)
 
 
+def test_similar_windows_with_distant_fingerprints_are_found(spark):
+    rng = random.Random(4)
+    items = [words(rng, 23) for _ in range(6000)]
+    edited = [item[:-2] + words(rng, 2) for item in items]  # 17 of 21 shingles in common
+    bench = [(i, " ".join(item)) for i, item in enumerate(items)]
+    index = ItemIndex(bench, 23, 0.8)
+    marks = [int(index.window_prints(shingle_hashes(e), np.array([0]), 24 - SHINGLE)[0]) for e in edited]
+    far = [i for i, mark in enumerate(marks) if 18 < (int(index.prints[i]) ^ mark).bit_count() <= 23]
+    docs = spark.createDataFrame([(i, " ".join(edited[i])) for i in far], "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert far and sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in far]
+
+
 def test_certain_spans_follow_the_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
