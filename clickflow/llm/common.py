@@ -35,5 +35,21 @@ def with_place(rows: DataFrame, name: str = "place") -> DataFrame:
     return placed.join(F.broadcast(first), "_file").select(*rows.columns, (F.col("_first") + F.col("_row")).alias(name))
 
 
+def sample_texts(texts: DataFrame, label: str, most: int) -> tuple[DataFrame, int]:
+    """About ``most`` rows of ``texts(text, <label>)``, the same in every run, and their number.
+
+    Equal rows are counted first and give a share of their copies, so a frequent text comes in
+    neither whole nor not at all.  ``copy`` numbers them from 0.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    counts = materialize(keyed.groupBy("key", label).agg(F.count("*").alias("n")), "text-counts")
+    rows = counts.agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, most / max(rows, 1))
+    taken = counts.select("key", label, F.ceil(F.col("n") * share - F.pmod("key", F.lit(1_000_000)) / 1e6).alias("taken")).where("taken > 0")
+    picked = keyed.join(F.broadcast(taken), ["key", label]).groupBy("key", label).agg(  # about ``most`` keys at most
+        F.first("text").alias("text"), F.first("taken").alias("taken"))
+    return picked.select("text", label, F.explode(F.sequence(F.lit(0), F.col("taken") - 1)).alias("copy")), min(rows, most)
+
+
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*columns)

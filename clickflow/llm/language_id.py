@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import materialize, read_columns
+from clickflow.llm.common import materialize, read_columns, sample_texts
 
 BITS = 16
 LANGUAGES = ("de", "en", "es", "fr")
@@ -45,9 +45,7 @@ def text_model(texts: DataFrame, languages: tuple[str, ...] = LANGUAGES, max_row
     """
     known = texts.select(F.col("text").cast("string"), F.lower(F.split("lang", "[-_]")[0]).alias("lang")).where(
         F.col("lang").isin(*languages) & F.col("text").isNotNull())
-    rows = known.count()
-    if rows > max_rows:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_rows / rows))
+    known, _ = sample_texts(known, "lang", max_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {lang: np.zeros(1 << BITS, np.int64) for lang in languages}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import read_columns
+from clickflow.llm.common import read_columns, sample_texts
 
 BITS = 20
 SHARD_ROWS = 8_000
@@ -63,22 +63,20 @@ def ftrl_weights(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0,
 def train(texts: DataFrame, max_rows: int = 64_000) -> np.ndarray:
     """Weights from labelled ``texts(text, label)``.
 
-    About ``max_rows`` rows, picked by a hash of the text, are dealt to shards of ``SHARD_ROWS``;
-    each shard is trained alone and the weights are averaged.  Rows without a label teach
+    About ``max_rows`` rows, picked by a hash of the text, are dealt to shards of ``SHARD_ROWS``,
+    copies of a text to one after the other; each shard is trained alone and the weights are averaged.  Rows without a label teach
     nothing, a null text counts as empty, and no rows give all-zero weights.
     """
     texts = texts.where("label is not null").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                                                     F.col("label").cast("int").alias("label"))
-    rows = texts.count()
-    if rows > max_rows:
-        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_rows / rows))
-    shards = max(1, round(min(rows, max_rows) / SHARD_ROWS))
+    texts, rows = sample_texts(texts, "label", max_rows)
+    shards = max(1, round(rows / SHARD_ROWS))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
         for batch in batches:
             marks = [features(text.as_py()).astype(np.int32).tobytes() for text in batch.column(0)]
-            order = [zlib.crc32(m) for m in marks]
+            order = [zlib.crc32(m) + copy for m, copy in zip(marks, batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(marks, pa.binary()), batch.column(1), pa.array(order, pa.int64())],
                                              names=["marks", "label", "deal"])
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from clickflow.llm import pii
+from clickflow.llm.common import sample_texts
 from clickflow.llm.decontaminate import SHINGLE, ItemIndex, benchmark_matches, shingle_hashes
 from clickflow.llm.language_id import identify, text_model
 from clickflow.llm.toxicity import score, train
@@ -94,6 +95,17 @@ def test_long_credentials_are_redacted_to_their_end(spark):
     model.spans("key:" * 50_000)
 
 
+def test_samples_hold_a_share_of_a_frequent_text(spark):
+    rows = [(f"text {i}", i % 2) for i in range(6000)] + [("the same", 1)] * 3000
+    texts = spark.createDataFrame(rows, "text string, label int")
+    sample, n = sample_texts(texts, "label", 900)
+    found = sample.collect()
+    same = sorted(r.copy for r in found if r.text == "the same")
+    assert n == 900 and 299 <= len(same) <= 300 and same == [*range(len(same))] and 500 < len(found) - len(same) < 700
+    everything, n = sample_texts(texts, "label", 9000)
+    assert n == 9000 and sorted((r.text, r.label) for r in everything.collect()) == sorted(rows)
+
+
 def test_toxicity_ranks_unseen_texts(spark):
     rng = random.Random(2)
     make = lambda bad: " ".join([*words(rng, 40), *(["vile"] if bad else []), *words(rng, 10)])
