@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from clickflow.session import work_path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def materialize(df: DataFrame, name: str, *partitions: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder, with a folder for each value of ``partitions``, and read it back.
 
     Cuts lineage: a lost executor costs the tasks it ran, not the jobs before.
     """
     path = work_path(df.sparkSession, "llm", name, fresh=True)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
