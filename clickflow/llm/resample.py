@@ -21,7 +21,6 @@ from clickflow.llm.common import materialize, read_columns
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # digits, a-z and everything beyond ASCII
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-CHUNK = 1 << 16
 KNOWN = 500_000  # word runs whose buckets are remembered
 
 
@@ -52,7 +51,7 @@ class RunBuckets:
         try:
             return np.fromiter(map(known.__getitem__, runs), np.uint32, len(runs))
         except KeyError:
-            known.update((r, crc32(r.encode()) % self.buckets) for r in {*runs} - known.keys())
+            known.update((r, crc32(r.encode()) % self.buckets) for r in {*runs} if r not in known)
             return np.fromiter(map(known.__getitem__, runs), np.uint32, len(runs))
 
 
