@@ -3,16 +3,18 @@
 Leading words and word pairs are counted over the whole corpus first.  Suffixes that begin with a
 rare pair are abandoned; the others are cut before their first rare pair and sorted by multikey
 three-way quicksort within each task.  The sizes of its equal partitions are the phrase counts of that
-task, and their sums are the counts of the corpus.
+task.  They are routed by phrase, their sums are the counts of the corpus, and rare phrases end there.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -25,6 +27,8 @@ TABLE = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r", bytes(rang
 END = b"."  # stands between pieces; no word holds it
 CHUNK_BYTES = 12_000_000
 SMALL = 48  # partitions of fewer suffixes are counted directly
+ROUTE_BITS = 10  # partial counts travel to 2 ** ROUTE_BITS groups
+HELD = 4_000_000  # different keys that a task holds at a time
 PHRASE = ["lang", "phrase"]
 
 
@@ -117,6 +121,51 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Chunk]]:
     yield from ((name, Chunk(name, texts)) for name, texts in held.items())
 
 
+def routed(keys: pa.Array, counts: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
+    """One row for each route with its keys and their counts."""
+    order = np.argsort(routes, kind="stable")
+    used, starts = np.unique(routes[order], return_index=True)
+    ends = pa.array(np.append(starts, len(order)), pa.int32())
+    lists = (pa.ListArray.from_arrays(ends, x.take(pa.array(order))) for x in (keys, pa.array(counts, pa.int64())))
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *lists], names=["route", "keys", "counts"])
+
+
+def total_counts(parts: DataFrame, kind: str, min_count: int) -> DataFrame:
+    """``(key, n)``: the sums of ``parts(route, keys, counts)`` that reach ``min_count``.
+
+    All counts of a key take the same route, so rare keys are abandoned as soon as a route's end is seen.  A route
+    with more than ``HELD`` different keys is passed on in parts, and the last sum decides.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed(tables: list[pa.Table]) -> pa.Table:
+            return pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("n", "sum")]).rename_columns(["key", "n"])
+
+        held, size, route, whole = [], 0, None, True
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(ids)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
+                if held and ids[start] != route:
+                    found = summed(held)
+                    yield from (found.filter(pc.greater_equal(found["n"], min_count)) if whole else found).to_batches()
+                    held, size, whole = [], 0, True
+                route, part = ids[start], batch.slice(start, end - start)
+                held.append(pa.table({"key": part.column(1).flatten(), "n": part.column(2).flatten()}))
+                size += len(held[-1])
+                if size > 2 * HELD:
+                    held = [summed(held)]
+                    size = len(held[0])
+                    if size > HELD:
+                        yield from held[0].to_batches()
+                        held, size, whole = [], 0, False
+        if held:
+            found = summed(held)
+            yield from (found.filter(pc.greater_equal(found["n"], min_count)) if whole else found).to_batches()
+
+    sums = parts.repartition("route").sortWithinPartitions("route").mapInArrow(run, f"key {kind}, n long")
+    return sums.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
+
 def frequent_bits(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
     """A bit for every word and pair that occurs ``min_count`` times, found by its hash.
 
@@ -126,13 +175,11 @@ def frequent_bits(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in chunks(batches):
             keys, counts = chunk.leading()
-            for i in range(0, len(keys), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[i:i + (1 << 16)].view(np.int64)), pa.array(counts[i:i + (1 << 16)], pa.int64())],
-                                                 names=["key", "n"])
+            yield routed(pa.array(keys.view(np.int64)), counts, (keys >> np.uint64(64 - ROUTE_BITS)).astype(np.int64))
 
+    frequent = total_counts(texts.mapInArrow(run, "route long, keys array<long>, counts array<long>"), "long", min_count)
     slot = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
-    found = (texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-             .groupBy(F.shiftright(slot, 6).alias("at"))
+    found = (frequent.groupBy(F.shiftright(slot, 6).alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas())
     out = np.zeros(1 << (bits - 6), np.uint64)
     out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
@@ -142,7 +189,8 @@ def frequent_bits(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
 def phrase_counts(docs: DataFrame, most: int = 5, min_count: int = 100, bits: int = 26) -> DataFrame:
     """``(lang, phrase, words, n)`` of all phrases of one to ``most`` words that occur ``min_count`` times.
 
-    The row with 0 words has the number of all words of the language.  ``docs`` has ``lang`` (null: ``und``) and ``text``.
+    The row with 0 words has the number of all words of the language, if that reaches ``min_count``.  ``docs`` has
+    ``lang`` (null: ``und``) and ``text``.
     """
     texts = docs.where("text is not null").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                                                   F.col("text").cast("string").cast("binary").alias("text"))
@@ -151,16 +199,14 @@ def phrase_counts(docs: DataFrame, most: int = 5, min_count: int = 100, bits: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, chunk in chunks(batches):
             found = chunk.phrases(frequent.value, most)
-            names, phrases = chunk.names, list(found)
-            for i in range(0, len(phrases), 1 << 16):
-                part = phrases[i:i + (1 << 16)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(part)), pa.array([b" ".join([names[w] for w in p]) for p in part], pa.binary()).cast(pa.string()),
-                     pa.array([len(p) for p in part], pa.int32()), pa.array([found[p] for p in part], pa.int64())],
-                    names=["lang", "phrase", "words", "n"])
-
-    return (texts.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy(*PHRASE, "words")
-            .agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0)))
+            keys = [b"%s\n%s" % (lang.encode(), b" ".join([chunk.names[w] for w in phrase])) for phrase in found]
+            yield routed(pa.array(keys, pa.binary()).cast(pa.string()), np.fromiter(found.values(), np.int64, len(found)),
+                         np.fromiter(map(crc32, keys), np.int64, len(keys)) >> (32 - ROUTE_BITS))
+
+    sums = total_counts(texts.mapInArrow(run, "route long, keys array<string>, counts array<long>"), "string", min_count)
+    phrase = F.substring_index("key", "\n", -1)  # phrases have no line feed
+    return sums.select(F.expr("left(key, char_length(key) - char_length(substring_index(key, '\n', -1)) - 1)").alias("lang"),
+                       phrase.alias("phrase"), F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), "n")
 
 
 def score_cuts(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from clickflow.llm import collocations as C
 
 
@@ -42,18 +45,39 @@ def made_up_docs(seed, n):
     return docs + [("de", None), ("de", ""), ("en", "new york " * 3000), ("xx", "once"), (None, " . \n")] + docs[:5] * 2
 
 
-def test_same_as_plain_counts(spark, monkeypatch):
+def test_same_as_plain_counts(spark):
     docs = made_up_docs(3, 300)
     frame = spark.createDataFrame([(*d, 1) for d in docs], "lang string, text string, n int")
-    for chunk, small, settings in ((C.CHUNK_BYTES, C.SMALL, (5, 8, 100, 2000)), (500, 2, (4, 3, 60, 25))):
-        monkeypatch.setattr(C, "CHUNK_BYTES", chunk)
-        monkeypatch.setattr(C, "SMALL", small)
+    for settings in ((5, 8, 100, 2000), (4, 3, 60, 25)):
         assert sorted(map(tuple, C.collocations(frame, *settings).collect())) == plain(docs, *settings)
 
 
-def test_colliding_bits_change_nothing(spark):
+def test_partition_sizes_are_counts(monkeypatch):
+    monkeypatch.setattr(C, "CHUNK_BYTES", 5000)
+    docs = [(lang or "und", (text or "").encode()) for lang, text in made_up_docs(6, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*docs)], names=["lang", "text"])
+    expected = Counter()
+    for lang, text in docs:
+        for piece in re.split(rb"[.,;:!?\n-\r]", text.lower()):
+            w = re.findall(rb"[^ \t]+", piece)
+            expected[lang, ()] += len(w)
+            expected.update((lang, tuple(w[i:i + n])) for n in range(1, 5) for i in range(len(w) - n + 1))
+    for small in (2, 48, 10_000):
+        monkeypatch.setattr(C, "SMALL", small)
+        found, parts = Counter(), 0
+        for lang, chunk in C.chunks([batch]):
+            parts += 1
+            found.update({(lang, tuple(chunk.names[w] for w in p)): n for p, n in chunk.phrases(~np.zeros(1, np.uint64), 4).items()})
+        assert +found == +expected and parts > 10
+
+
+def test_colliding_bits_and_crowded_routes_change_nothing(spark, monkeypatch):
     docs = made_up_docs(4, 100)
     frame = spark.createDataFrame(docs, "lang string, text string")
     rows = lambda bits: Counter(map(tuple, C.phrase_counts(frame, 5, 4, bits).collect()))
-    assert rows(6) == rows(26)
+    expected = rows(26)
+    assert rows(6) == expected
+    monkeypatch.setattr(C, "HELD", 1)  # no route fits, so all sums are left to the last step
+    monkeypatch.setattr(C, "ROUTE_BITS", 2)
+    assert rows(26) == expected
     assert C.collocations(frame.limit(0)).count() == 0
