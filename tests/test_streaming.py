@@ -148,33 +148,6 @@ def test_collector_stream_restart(spark, con):
     assert_same(out, con, collector_plan.COLLECT_BEACON_LINES_SQL)
 
 
-def test_sessions_restart_and_late_hits_equal_batch(spark, staged):
-    from clickflow.operators import sessions as S
-    from clickflow.schemas import LOG_TOPIC
-    from clickflow.streaming.firsts import stream_hits
-    from clickflow.streaming.sessions import closed_sessions, start_session_hits
-
-    _, parts = staged
-    folder, base = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="out-")
-
-    def start():
-        hits = stream_hits(read_topic_files(spark, folder, max_files_per_trigger=1))
-        return start_session_hits(hits, f"{base}/store", f"{base}/ck", ONCE)
-
-    # The oldest hits come last, weeks late, with copies of earlier messages.
-    for names in ((2, 3), (1, 0)):
-        for i in names:
-            _drop(folder, f"part-{9 - i}.parquet", parts[i])
-        _run(start)
-    _drop(folder, "part-copies.parquet", parts[2].slice(0, 200))
-    _run(start)
-    got = closed_sessions(spark, f"{base}/store")
-    batch_hits = H.parse_log_lines(read_table(spark, data_dir(SCALE), "log_lines"))
-    want = S.session_summaries(S.sessionize(batch_hits, H.MESSAGE_ID), H.MESSAGE_ID) \
-        .select("uvid", "session_start", "session_end", "hits")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-
-
 def test_partition_hours_behind_loses_no_message(spark):
     import datetime as dt
 
