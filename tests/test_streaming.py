@@ -21,6 +21,7 @@ from clickflow.sources.tables import read_table
 from clickflow.sources.topic import read_topic_files
 from clickflow.streaming import collector, firsts, ingest, report
 from tests.compare import assert_same, data_dir, duck
+from tests.rows import line, ms, topic
 
 ONCE = {"availableNow": True}
 SCALE = "sf0.01"
@@ -227,3 +228,62 @@ def test_compacted_report_state_continues(spark, staged, con):
         _drop(folder, f"part-{i}.parquet", parts[i])
     _run(lambda: start(f"{base}/state2"))
     assert_same(spark.read.parquet(f"{base}/report"), con, streams.STREAM_DAILY_REPORT_SQL)
+
+
+def _report_of(spark, messages, base, state="state", stored=None):
+    """Run made-up messages through the report stream and return its page views and new addresses per day."""
+    from clickflow.schemas import DAILY_METRICS
+
+    stored = stored if stored is not None else spark.createDataFrame([], DAILY_METRICS)
+    messages.coalesce(1).write.mode("append").parquet(f"{base}/topic")
+    history = H.history_to_hits(read_table(spark, data_dir(SCALE), "hit_history").limit(0))
+    _run(lambda: report.start_daily_report(read_topic_files(spark, f"{base}/topic"), history, stored, f"{base}/{state}",
+                                           f"{base}/report", f"{base}/bad", f"{base}/ck", ONCE))
+    return {str(r.reporttime): (r.pv, r.newip) for r in spark.read.parquet(f"{base}/report").collect()}
+
+
+def _made_up_hits(spark, offsets):
+    return topic(spark, [line("1", "1", 0, ms("2026-03-02T10:00:00") + i, f"10.0.0.{i}") for i in range(10)]).where(
+        F.col("kafka_offset").isin(*offsets))
+
+
+def test_stored_totals_survive_a_crash_while_they_are_written(spark, tmp_path):
+    import datetime as dt
+
+    from clickflow.schemas import DAILY_METRICS
+
+    stored = spark.createDataFrame([(dt.date(2026, 3, 1), 10, 4, 4, 3, 3)], DAILY_METRICS)
+    # The writer had begun: files under way, no mark of success.
+    (tmp_path / "state" / "deltas" / "batch_id=-1" / "_temporary").mkdir(parents=True)
+    assert _report_of(spark, _made_up_hits(spark, [0, 1]), str(tmp_path), stored=stored) == {"2026-03-01": (10, 3), "2026-03-02": (2, 2)}
+
+
+def test_fold_broken_off_between_keys_and_totals_is_done_again(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    assert _report_of(spark, _made_up_hits(spark, [0, 1, 2]), base) == {"2026-03-02": (3, 3)}
+    write, written = report._write_batch, []
+
+    def crash_at_the_totals(df, path, *args, **kwargs):
+        if path.endswith("/deltas"):
+            raise OSError("lost the file system")
+        written.append(path)
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(report, "_write_batch", crash_at_the_totals)
+    with pytest.raises(OSError):
+        report.compact_state(spark, f"{base}/state", f"{base}/folded", f"{base}/ck")
+    monkeypatch.undo()
+    assert written
+    # The next message and a copy of an earlier one arrive; the stream starts on the half-written fold.
+    assert _report_of(spark, _made_up_hits(spark, [2, 3]), base, "folded") == {"2026-03-02": (4, 4)}
+
+
+def test_stored_keys_are_not_shuffled(spark, tmp_path):
+    keys = spark.range(100_000).selectExpr("cast(id as string) key", "id first_ms", "id prev_ms", "0 kafka_partition", "id kafka_offset",
+                                           "0 batch_id", "'newip' kind", "cast(null as date) day")
+    keys.write.parquet(str(tmp_path / "keys"))
+    asked = report.first_hits(H.valid_hits(_made_up_hits(spark, range(10)))).persist()
+    asked.count()
+    plan = report.known_keys(spark.read.parquet(str(tmp_path / "keys")), asked)._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
+    assert "FileScan" in stored_side and "Exchange" not in stored_side
