@@ -43,6 +43,17 @@ def _row_markers(cells: DataFrame) -> DataFrame:
             .groupBy("row_key").agg(F.max("ts").alias("_row_del_ts")))
 
 
+def _join_row_markers(puts: DataFrame, markers: DataFrame) -> DataFrame:
+    """Left-join each put to its row's latest row marker time.
+
+    Spark splits the cells of a hot row over tasks only if both sides are shuffled for the join.
+    Grouping has left the markers dealt by row already; a key that is an expression has them, one
+    short record per deleted row, dealt again.
+    """
+    m = markers.select(F.concat("row_key", F.lit("")).alias("_m_row_key"), "_row_del_ts")
+    return puts.join(m, puts["row_key"] == m["_m_row_key"], "left").drop("_m_row_key")
+
+
 def _join_column_markers(puts: DataFrame, markers: DataFrame) -> DataFrame:
     """Left-join each put to its coordinate's latest column marker time.
 
@@ -63,7 +74,7 @@ def without_column_deletes(cells: DataFrame) -> DataFrame:
 
 def without_row_deletes(cells: DataFrame) -> DataFrame:
     """Puts not hidden by a row marker (column markers ignored)."""
-    j = _puts(cells).join(_row_markers(cells), "row_key", "left")
+    j = _join_row_markers(_puts(cells), _row_markers(cells))
     return j.where(F.col("_row_del_ts").isNull() | (F.col("ts") > F.col("_row_del_ts"))).drop("_row_del_ts")
 
 
@@ -74,8 +85,7 @@ def without_deleted(versions: DataFrame, cells: DataFrame) -> DataFrame:
     give the same answer before this join.  Callers do those first: they reduce a hot row
     in every task, before its rows meet here.
     """
-    j = (_join_column_markers(versions, _column_markers(cells))
-         .join(_row_markers(cells), "row_key", "left"))
+    j = _join_row_markers(_join_column_markers(versions, _column_markers(cells)), _row_markers(cells))
     alive = ((F.col("_col_del_ts").isNull() | (F.col("ts") > F.col("_col_del_ts")))
              & (F.col("_row_del_ts").isNull() | (F.col("ts") > F.col("_row_del_ts"))))
     return j.where(alive).drop("_col_del_ts", "_row_del_ts")
@@ -266,6 +276,15 @@ def apply_retention(versions: DataFrame, policy: DataFrame, now_ms: int) -> Data
     return kept.select(*cols).unionByName(unmanaged.select(*cols))
 
 
+def retained_versions(cells: DataFrame, policy: DataFrame, now_ms: int) -> DataFrame:
+    """The live versions of ``cells`` that the policies keep.
+
+    Deletes hide the oldest versions of a coordinate, so the policies choose first, and at most
+    ``max_versions`` of a coordinate meet the delete markers.
+    """
+    return without_deleted(apply_retention(merge_equal_ts(_puts(cells)), policy, now_ms), cells)
+
+
 def _base_puts(cells: DataFrame, edits: DataFrame) -> DataFrame:
     """Edited coordinates with their newest live put (seq and value), if any."""
     coords = edits.select(*COORD).distinct()

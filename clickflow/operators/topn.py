@@ -17,7 +17,8 @@ def top_n(df: DataFrame, keys: list[str], order: list[Column], n: Column | int,
     """
     limit = F.lit(n) if isinstance(n, int) else n
     salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts))
-    first = (df.withColumn("_salt", salt)
+    # Dealt explicitly: rows that already lie by ``keys`` would else stay that way, a hot group in one task.
+    first = (df.withColumn("_salt", salt).repartition(*keys, "_salt")
              .withColumn("_r1", F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(*order)))
              .where(F.col("_r1") <= limit))
     second = first.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -109,8 +109,7 @@ def count_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, data_dir: str, now_ms: int = 1775001600000) -> DataFrame:
     """Compaction effect of the family policies, written as the compacted table."""
-    kept = C.apply_retention(C.live_versions(_cells(spark, data_dir)),
-                             read_table(spark, data_dir, "family_policy"), now_ms)
+    kept = C.retained_versions(_cells(spark, data_dir), read_table(spark, data_dir, "family_policy"), now_ms)
     out = table_path(spark, data_dir, "cells_compacted")
     table = kept.select(*VERSION_COLUMNS)
     table.write.mode("overwrite").parquet(out)
