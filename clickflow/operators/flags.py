@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.timefn import DAY_MS, HOUR_MS, half_day_period
-from clickflow.operators.prefix import running_before
+from clickflow.operators.prefix import row_buckets, running_before
 
 FLAGS = ("uv", "vv", "newip", "newcust")
 # Partition keys of each flag: per day for uv and vv, over all days for the others.
@@ -97,7 +97,7 @@ def prior_hit_counts(hits: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     other.  The flags of ``first_hit_flags`` compare these counts with 0, up to
     ties.
     """
-    bucket = F.floor(F.col("sstime") / F.lit(bucket_ms))
+    bucket = row_buckets(hits, "sstime", bucket_ms)
     out = hits
     for name, keys in (("prior_visitor_day", ["reporttime", "uvid"]),
                        ("prior_session_day", ["reporttime", "ssid"]),
@@ -119,7 +119,7 @@ def as_coded_flags(hits: DataFrame, arrival: list[str], bucket_ms: int = HOUR_MS
     period = half_day_period(F.col("sstime"))
     period_start = (F.floor(F.col("sstime") / F.lit(DAY_MS)) * F.lit(DAY_MS)
                     + period * F.lit(DAY_MS // 2))
-    bucket = F.floor(F.unix_micros(F.col(arrival[0])) / F.lit(bucket_ms * 1000))
+    bucket = row_buckets(hits, f"unix_micros({arrival[0]})", bucket_ms * 1000)
     out = hits.withColumn("period", period).withColumn("period_start", period_start)
     specs = {"uv": ["reporttime", "period", "uvid"], "vv": ["reporttime", "period", "ssid"],
              "newip": ["cip"], "newcust": ["uvid"]}

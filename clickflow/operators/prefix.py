@@ -6,7 +6,7 @@ Here the rows of a key are cut into time buckets.  The running value is the
 aggregate of all earlier buckets (computed on a per-bucket summary, one row per
 key and bucket) combined with the running value inside the row's own bucket.
 Each task then sees at most one bucket of one key, and the summary window sees
-one row per bucket.
+one row per bucket.  Buckets are cut by time and by row count (``row_buckets``).
 """
 
 from __future__ import annotations
@@ -18,6 +18,25 @@ _AGGS = {"count": F.count, "min": F.min, "max": F.max, "sum": F.sum}
 _CARRY = {"count": F.sum, "min": F.min, "max": F.max, "sum": F.sum}
 
 
+def row_buckets(df: DataFrame, time: str, width: int, parts: int = 128) -> Column:
+    """Numbers that never fall as ``time`` rises, one for each stretch of ``width``, cut further by row count.
+
+    Cuts lie at ``parts`` quantiles of all rows, so no number has much more than 1/``parts`` of them even if
+    one busy hour holds most.  Only rows at the very same time stay together.  ``time`` is a SQL expression.
+    """
+    share = [i / parts for i in range(1, parts)]
+    found = df.select(F.expr(time).cast("double").alias("t")).approxQuantile("t", share, 0.2 / parts)
+    cuts = sorted({int(t) for t in found})
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if({time} < {cuts[middle]}L, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.floor(F.expr(time) / F.lit(width)) * F.lit(len(cuts) + 1) + F.expr(search(0, len(cuts)))
+
+
 def running_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
                    value: Column, how: str, name: str, strict_range: bool = False) -> DataFrame:
     """Add column ``name``: aggregate ``how`` of ``value`` over the earlier rows of the key.

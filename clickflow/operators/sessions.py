@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.timefn import HOUR_MS
-from clickflow.operators.prefix import running_before
+from clickflow.operators.prefix import row_buckets, running_before
 
 SESSION_GAP_MS = 1_800_000
 
@@ -30,7 +30,7 @@ def sessionize(hits: DataFrame, ids: list[str], visitor: str = "uvid", time: str
     """
     order = [time, *ids]
     b = "_b"
-    df = hits.withColumn(b, F.floor(F.col(time) / F.lit(bucket_ms)))
+    df = hits.withColumn(b, row_buckets(hits, time, bucket_ms))
     per_bucket = Window.partitionBy(visitor).orderBy(b)
     summary = (df.groupBy(visitor, b)
                .agg(F.max(time).alias("_bmax"), F.count(F.lit(1)).alias("_bn"))
@@ -81,7 +81,7 @@ def session_summaries(sessionized: DataFrame, ids: list[str], visitor: str = "uv
 def session_hit_numbers(hits: DataFrame, ids: list[str], keys: tuple[str, ...] = ("uvid", "ssid"),
                         time: str = "sstime", bucket_ms: int = HOUR_MS) -> DataFrame:
     """Add ``hit_no``: 0-based position of a hit among hits with the same ``keys``."""
-    bucket = F.floor(F.col(time) / F.lit(bucket_ms))
+    bucket = row_buckets(hits, time, bucket_ms)
     out = running_before(hits, list(keys), bucket, [time, *ids], F.lit(1), "count", "hit_no")
     return out.withColumn("hit_no", F.col("hit_no").cast("int"))
 

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.operators import cells as C
+from clickflow.operators import cells as C, flags, sessions
 from clickflow.schemas import CELLS
 
-SPLIT_EARLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+SPLIT_EARLY = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+               "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
 
 
@@ -62,3 +63,31 @@ def test_retention_ranks_before_deletes(spark):
     assert sorted((r.family, r.ts) for r in kept.collect()) == [("f", 39), ("other", 1), ("other", 2)]
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("_row_del_ts") < plan.index("row_number")  # the marker join stands above the ranking
+
+
+def hits_with_a_busy_hour(spark):
+    """30,000 hits of a month; one visitor sends a tenth of them within one hour, a good part within a minute."""
+    i, busy = F.col("id"), F.col("id") % 10 == 0
+    spread = F.when(i % 20 == 0, i % 60_000).otherwise(i * 1201 % 3_600_000)
+    time = F.when(busy, 1_772_323_200_000 + spread).otherwise(1_772_323_200_000 + i * 86_399)
+    hits = spark.range(30_000).select(i, F.when(busy, "busy").otherwise((i % 700).cast("string")).alias("uvid"), time.alias("sstime"))
+    return hits.withColumns({"ssid": F.col("uvid"), "cip": F.col("uvid"), "reporttime": F.timestamp_millis("sstime").cast("date")})
+
+
+@pytest.mark.parametrize("scan", [lambda h: sessions.sessionize(h, ["id"]), lambda h: sessions.session_hit_numbers(h, ["id"]), flags.prior_hit_counts],
+                         ids=["sessions", "hit numbers", "prior hits"])
+def test_hits_of_a_busy_hour_are_spread(spark, split_early, tmp_path, scan):
+    hits_with_a_busy_hour(spark).write.parquet(str(tmp_path / "hits"))
+    found = scan(spark.read.parquet(str(tmp_path / "hits")))
+    assert tasks_of(found, "uvid = 'busy'", str(tmp_path / "found")) > 3
+
+
+def test_buckets_rise_with_time_and_hold_few_rows(spark):
+    from clickflow.operators.prefix import row_buckets
+
+    hits = hits_with_a_busy_hour(spark)
+    rows = hits.select("uvid", "sstime", row_buckets(hits, "sstime", 3_600_000).alias("b")).orderBy("sstime").collect()
+    assert all(x.b <= y.b for x, y in zip(rows, rows[1:]))
+    busy = [r.b for r in rows if r.uvid == "busy"]
+    assert max(busy.count(b) for b in {*busy}) < 2 * len(rows) / 128
+    assert row_buckets(hits.limit(0), "sstime", 1000) is not None
