@@ -105,6 +105,11 @@ def history_to_hits(history: DataFrame) -> DataFrame:
                     utc_date(sstime).alias("reporttime")))
 
 
+def with_key_day(history: DataFrame, name: str = "reporttime") -> DataFrame:
+    """Add the UTC day of the time that ``row_key`` begins with; null if it is no number."""
+    return history.withColumn(name, utc_date(digits_to_long(F.substring_index("row_key", "_", 1))))
+
+
 def with_page_name(df: DataFrame, url: str = "url", name: str = "page_name") -> DataFrame:
     """Text after the last '/', query and fragment included; the whole url without '/'."""
     return df.withColumn(name, F.substring_index(F.col(url), "/", -1))

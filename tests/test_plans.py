@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Row
 
 from clickflow.operators import hits as H, lookup
-from clickflow.operators.ingest import HISTORY_COLUMNS, append_history, ingest, offset_ranges, read_history
+from clickflow.operators.ingest import history_table, ingest, offset_ranges, read_history
 from clickflow.plans import cells, collector, history, keyed, traffic
 from clickflow.sources.tables import read_table
 from clickflow.sources.topic import decode_kafka_records
@@ -48,7 +48,7 @@ def test_key_range_is_pushed_to_the_scan(spark):
 def test_time_range_prunes_day_partitions(spark):
     folder = tempfile.mkdtemp(prefix="history-")
     rows = H.with_hit_key(H.parse_log_lines(read_table(spark, data_dir("sf0.001"), "log_lines")))
-    append_history(rows.select(*HISTORY_COLUMNS), folder)
+    history_table(spark, folder).add(rows)
     start = int(dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc).timestamp() * 1000)
     df = lookup.time_range(read_history(spark, folder), start, start + 86_400_000)
     plan = _plan(df)
@@ -65,7 +65,7 @@ def test_late_batches_read_no_more_stored_messages(spark):
     for low in range(0, last + 1, step):
         span = [Row(kafka_partition=0, low=low, high=low + step - 1)]
         if low:
-            stored = spark.read.parquet(f"{folder}/h").where(offset_ranges(span))
+            stored = read_history(spark, f"{folder}/h").where(offset_ranges(span))
             assert stored.collect() == []
             scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
             read.append(scan.metrics().apply("numOutputRows").value())
