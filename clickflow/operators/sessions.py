@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.text import utc_date
 from clickflow.functions.timefn import HOUR_MS
 from clickflow.operators.prefix import row_buckets, running_before
 
@@ -97,19 +98,58 @@ def page_transitions(sessionized: DataFrame, page: str = "page", visitor: str =
                      block: int = 10_000) -> DataFrame:
     """Steps from one page straight to the next within a session, per pair of pages.
 
-    A session is cut into blocks of ``block`` consecutive hits, and the last hit of
-    each block is repeated at the head of the next.  Every step then lies within one
-    block, so an endless session is spread over many tasks.  Sessions are counted
-    from one row per pair and session.
+    Sessions are counted from one row per pair and session.
     """
-    n = F.col("hit_no")
-    own = F.floor(n / F.lit(block))
-    blocks = F.when((n + 1) % block == 0, F.array(own, own + 1)).otherwise(F.array(own))
-    session = [visitor, "session_start"]
-    dealt = sessionized.select(*session, "hit_no", F.col(page).alias("to_page"), F.explode(blocks).alias("_block"))
-    w = Window.partitionBy(*session, "_block").orderBy("hit_no")
-    steps = (dealt.withColumn("_no", F.row_number().over(w)).withColumn("from_page", F.lag("to_page").over(w))
-             .where(F.col("_no") > 1))
-    per_session = steps.groupBy("from_page", "to_page", *session).agg(F.count(F.lit(1)).alias("_steps"))
+    steps = hit_steps(sessionized, [page], visitor, block).select(
+        visitor, "session_start", F.col(f"from.{page}").alias("from_page"), F.col(f"to.{page}").alias("to_page"))
+    per_session = steps.groupBy("from_page", "to_page", visitor, "session_start").agg(F.count(F.lit(1)).alias("_steps"))
     return per_session.groupBy("from_page", "to_page").agg(F.sum("_steps").alias("steps"),
                                                            F.count(F.lit(1)).alias("sessions"))
+
+
+def conversion_funnel(sessionized: DataFrame, steps: list[str], page: str = "page", visitor: str = "uvid") -> DataFrame:
+    """Sessions per start day, and how many of them visit ``steps`` in turn, other pages between or not.
+
+    Of each session one row per step goes on: its earliest hit on the step's page after the step before.
+    """
+    session = [visitor, "session_start"]
+    reached = sessionized.where("hit_no = 0").select(*session, F.lit(-1).alias("_at"))
+    found = reached.select("session_start", F.lit(0).alias("_step"))
+    for number, step in enumerate(steps, 1):
+        visits = sessionized.where(F.col(page) == step).select(*session, "hit_no")
+        reached = (visits.join(reached, session).where(F.col("hit_no") > F.col("_at"))
+                   .groupBy(*session).agg(F.min("hit_no").alias("_at")))
+        found = found.unionByName(reached.select("session_start", F.lit(number).alias("_step")))
+    counts = [F.count_if(F.col("_step") == i).alias(f"step_{i}" if i else "sessions") for i in range(len(steps) + 1)]
+    return found.groupBy(utc_date(F.col("session_start")).alias("reporttime")).agg(*counts)
+
+
+def hit_steps(sessionized: DataFrame, columns: list[str], visitor: str = "uvid", block: int = 10_000) -> DataFrame:
+    """Steps from one hit straight to the next within a session: ``from`` and ``to``, structs of ``columns``.
+
+    A session is cut into blocks of ``block`` consecutive hits, and the last hit of each block is repeated at
+    the head of the next, so an endless session is spread over many tasks.
+    """
+    own = F.floor(F.col("hit_no") / F.lit(block))
+    blocks = F.when((F.col("hit_no") + 1) % block == 0, F.array(own, own + 1)).otherwise(F.array(own))
+    dealt = sessionized.select(visitor, "session_start", "hit_no", F.struct(*columns).alias("to"), F.explode(blocks).alias("_block"))
+    w = Window.partitionBy(visitor, "session_start", "_block").orderBy("hit_no")
+    return dealt.select(visitor, "session_start", F.lag("to").over(w).alias("from"), "to").where("from is not null")
+
+
+def page_engagement(sessionized: DataFrame, page: str = "page", time: str = "sstime", day: str = "reporttime") -> DataFrame:
+    """Views, session entries, exits and bounces of each page per day, and the time until the next hit.
+
+    Every hit but a session's last has one step to the next, so exits are views less steps, and bounces are
+    entries less steps from a first hit.
+    """
+    n = lambda c: c.cast("long")
+    steps = hit_steps(sessionized, [day, page, time, "hit_no"])
+    leaves = steps.select(F.col(f"from.{day}").alias(day), F.col(f"from.{page}").alias(page), n(F.lit(0)).alias("views"), n(F.lit(0)).alias("entries"),
+                          n(F.lit(-1)).alias("exits"), n(F.when(F.col("from.hit_no") == 0, -1).otherwise(0)).alias("bounces"),
+                          (F.col(f"to.{time}") - F.col(f"from.{time}")).alias("time_ms"))
+    first = n(F.col("hit_no") == 0)
+    views = sessionized.select(day, page, n(F.lit(1)).alias("views"), first.alias("entries"), n(F.lit(1)).alias("exits"), first.alias("bounces"),
+                               n(F.lit(0)).alias("time_ms"))
+    return views.unionByName(leaves).groupBy(day, page).agg(
+        *[F.sum(c).alias(c) for c in ("views", "entries", "exits", "bounces", "time_ms")])

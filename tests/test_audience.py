@@ -14,6 +14,10 @@ CASES = {
     "page_transitions": audience.PAGE_TRANSITIONS_SQL,
     "audience_report": audience.AUDIENCE_REPORT_SQL,
     "visitor_retention": audience.VISITOR_RETENTION_SQL,
+    "conversion_funnel": audience.CONVERSION_FUNNEL_SQL,
+    "page_engagement": audience.PAGE_ENGAGEMENT_SQL,
+    "rolling_active_visitors": audience.ROLLING_ACTIVE_VISITORS_SQL,
+    "related_pages": audience.RELATED_PAGES_SQL,
 }
 
 
@@ -46,3 +50,24 @@ def test_histogram_bucket_edges(spark):
         "reporttime", F.to_date(F.lit("2026-03-01")))
     got = {r.bucket: r.sessions for r in sessions.session_length_histogram(df).collect()}
     assert got == {"1": 1, "2-5": 2, "6-20": 2, "21+": 2}
+
+
+def test_funnel_by_hand(spark):
+    paths = ["cart index cart deals", "deals cart index", "index x deals x cart index deals", "x", "index index"]
+    rows = [(f"v{i}", 86_400_000 * (i // 4), n, p) for i, path in enumerate(paths) for n, p in enumerate(path.split())]
+    df = spark.createDataFrame(rows, "uvid string, session_start bigint, hit_no int, page string")
+    got = sessions.conversion_funnel(df, ["index", "deals", "cart"]).orderBy("reporttime").collect()
+    assert [tuple(r) for r in got] == [(dt.date(1970, 1, 1), 4, 3, 2, 1), (dt.date(1970, 1, 2), 1, 1, 0, 0)]
+
+
+def test_rolling_visitors_by_hand(spark):
+    rows = [("a", dt.date(2026, 3, d)) for d in (1, 1, 3, 20)] + [("b", dt.date(2026, 3, 7)), ("c", dt.date(2026, 3, 8)), ("c", None)]
+    got = A.rolling_visitors(spark.createDataFrame(rows, "uvid string, reporttime date"), [1, 7]).orderBy("reporttime").collect()
+    assert [(r.reporttime.day, r.active_1, r.active_7) for r in got] == [(1, 1, 1), (3, 1, 1), (7, 1, 2), (8, 1, 3), (20, 1, 1)]
+
+
+def test_related_pages_by_hand(spark):
+    visits = {"a": "xyz", "b": "xy", "c": "xz", "d": "w"}
+    df = spark.createDataFrame([(v, p) for v, pages in visits.items() for p in pages * 2], "uvid string, page string")
+    got = {(r.page, r.rank): (r.related_page, r.common_visitors, round(r.similarity, 3)) for r in A.related_pages(df, n=1).collect()}
+    assert got == {("x", 1): ("y", 2, 0.667), ("y", 1): ("x", 2, 0.667), ("z", 1): ("x", 2, 0.667)}
