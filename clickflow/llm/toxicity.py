@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import read_columns, sample_texts
+from clickflow.llm.common import materialize, read_columns
 
 BITS = 20
 SHARD_ROWS = 8_000
@@ -67,9 +67,44 @@ def train(texts: DataFrame, max_rows: int = 64_000) -> np.ndarray:
     copies of a text to one after the other; each shard is trained alone and the weights are averaged.  Rows without a label teach
     nothing, a null text counts as empty, and no rows give all-zero weights.
     """
-    texts = texts.where("label is not null").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                                                    F.col("label").cast("int").alias("label"))
-    texts, rows = sample_texts(texts, "label", max_rows)
+    keyed = with_key(texts)
+    return fit_shards(*sample(keyed, keyed, max_rows))
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 64_000) -> np.ndarray:
+    """Like :func:`train`, for ``docs(doc_id, text)`` whose ``labels(doc_id, label)`` are kept apart.
+
+    Ids, labels and hashes of the texts are joined and sampled; only the texts of the sample leave their place.
+    """
+    keyed = with_key(docs)
+    return fit_shards(*sample(keyed, keyed.select("doc_id", "key").join(labels, "doc_id"), max_rows))
+
+
+def with_key(texts: DataFrame) -> DataFrame:
+    """``texts`` without null texts, and ``key``, a hash of the text."""
+    return texts.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit(""))).withColumn("key", F.xxhash64("text"))
+
+
+def sample(keyed: DataFrame, labelled: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """About ``most`` rows ``(text, label, copy)`` of the ``labelled(key, label)`` texts, and their number.
+
+    Equal rows are counted first and give a share of their copies, so a frequent text comes in neither
+    whole nor not at all.  ``copy`` numbers them from 0.
+    """
+    counts = materialize(labelled.where("label is not null").groupBy("key", F.col("label").cast("int").alias("label"))
+                         .agg(F.count("*").alias("n")), "label-counts")
+    rows = counts.agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, most / max(rows, 1))
+    copies = F.ceil(F.col("n") * share - F.pmod("key", F.lit(1_000_000)) / 1e6)
+    taken = materialize(counts.select("key", "label", copies.alias("copies")).where("copies > 0"), "label-sample")
+    # About ``most`` rows at most, so they can go to every task.
+    texts = keyed.join(F.broadcast(taken.select("key").distinct()), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    numbered = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    return texts.join(F.broadcast(taken), "key").select("text", "label", numbered), min(rows, most)
+
+
+def fit_shards(texts: DataFrame, rows: int) -> np.ndarray:
+    """Train one model per shard on about ``rows`` rows of ``texts(text, label, copy)`` and average them."""
     shards = max(1, round(rows / SHARD_ROWS))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +150,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
     labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
-    labelled = docs.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("label")), "doc_id")
-    return score(docs, train(labelled)).select("doc_id", held_out.alias("held_out"), "score",
+    weights = train_on_labels(docs, labels.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    return score(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
                                                (F.col("score") >= 0.5).cast("int").alias("predicted"))
