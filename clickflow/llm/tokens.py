@@ -35,7 +35,7 @@ class TokenEncoder:
     remembered.  Texts with runs of white space or special tokens are encoded whole.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, memo_pieces: int = MEMO_PIECES):
         import tiktoken
 
         with open(vocabulary, encoding="utf-8") as f:
@@ -47,10 +47,17 @@ class TokenEncoder:
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._irregular = re.compile("|".join([r" \s", r"\s ", "^ ", " $", *map(re.escape, special)])).search
         self._memo: dict[str, bytes] = {}
+        self._memo_pieces = memo_pieces
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
 
+    def encode_plain(self, text: str) -> bytes:
+        """Like :meth:`encode`, with the names of special tokens taken as ordinary text."""
+        if any(name in text for name in self._bpe.special_tokens_set):
+            return array("I", self._bpe.encode_ordinary(text)).tobytes()
+        return self.encode(text)
+
     def encode(self, text: str) -> bytes:
         if self._irregular(text):
             return self._whole(text)
@@ -58,7 +65,7 @@ class TokenEncoder:
         try:
             return self._whole(first) + b"".join([memo[w] for w in words])
         except KeyError:
-            if len(memo) > MEMO_PIECES:
+            if len(memo) > self._memo_pieces:
                 memo.clear()
             for w in words:
                 if w not in memo:
@@ -67,6 +74,6 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> TokenEncoder:
+def encoder(vocabulary: str, memo_pieces: int = MEMO_PIECES) -> TokenEncoder:
     """One encoder per worker process and vocabulary."""
-    return TokenEncoder(vocabulary)
+    return TokenEncoder(vocabulary, memo_pieces)
