@@ -19,6 +19,25 @@ def materialize(df: DataFrame, name: str, *partitions: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables of one job in the shared work folder, each deleted once it has been read for the last time."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`materialize`; ``name`` must be new to this job."""
+        path = self.folders[name] = work_path(self.spark, "llm", name, fresh=True)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete the tables written under ``names``; nothing that is still to run may read them."""
+        for name in names:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_place(rows: DataFrame, name: str = "place") -> DataFrame:
     """Add ``name``, a number of each row that every scan of the table gives alike.
 

@@ -17,9 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import materialize, read_columns, with_place
+from clickflow.llm.common import WorkTables, materialize, read_columns, with_place
 
-LENGTH, PIECE = 200, 32  # bytes of a repeated string, and of an anchor
+LENGTH, PIECE = 200, 64  # bytes of a repeated string, and of an anchor
 SYMBOL = 8  # bytes that the transforms treat as one symbol; divides LENGTH
 MERGE_BYTES = 1 << 16  # surroundings merged at a time, whole anchors together; fits a core's cache
 TOGETHER = 4096  # differing surroundings of one anchor merged at a time; more are regrouped first
@@ -224,18 +224,21 @@ def regroup_surroundings(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(place, first, last)``: byte spans of ``docs(place, text)`` made of repeated strings; they may overlap."""
-    table = materialize(anchor_table(docs), "anchors")
+    tables = WorkTables(docs.sparkSession)
+    table = tables.write(anchor_table(docs), "anchors")
     # Written first, so that the join below has plain inputs and can split a frequent anchor.
-    often = materialize(table.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
+    often = tables.write(table.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
     # From here on only pieces that occur more than once.
-    table = materialize(table.join(often, "anchor"), "repeated-anchors")
+    table = tables.write(table.join(often, "anchor"), "repeated-anchors")
+    tables.drop("anchors", "frequent-anchors")
     around = table.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("place", "low", "high")])
-    variants = materialize(around, "surroundings")
+    variants = tables.write(around, "surroundings")
     # Copies of a surrounding are repeated as a whole.
-    copied = table.join(variants.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
-        "place", F.col("low").cast("long").alias("first"), (F.col("high") + LENGTH).cast("long").alias("last"))
-    differing = materialize(variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where(
+    copied = materialize(table.join(variants.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
+        "place", F.col("low").cast("long").alias("first"), (F.col("high") + LENGTH).cast("long").alias("last")), "copied-spans")
+    tables.drop("repeated-anchors")
+    differing = tables.write(variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where(
         "variants > 1 and least = 1").select("anchor", "variants"), "differing-anchors")
 
     def surroundings(of: DataFrame) -> DataFrame:
@@ -247,8 +250,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     if not many.isEmpty():
         equal, rest = regroup_surroundings(surroundings(many))
         copied, texts = copied.unionByName(equal), texts.unionByName(rest)
-    partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        merge_surroundings, "place long, first long, last long")
+    partly = materialize(texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        merge_surroundings, "place long, first long, last long"), "partly-repeated-spans")
+    tables.drop("surroundings", "differing-anchors")
     return copied.unionByName(partly)
 
 
@@ -258,7 +262,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``(doc_id, n_bytes, n_removed, n_spans, kept)`` per row, with ``kept`` the remaining
     bytes.  Strings do not cross rows, and repeated rows count as repeats.  A null text is
     empty.  Rows are told apart by their place in the table.  At most ``TOGETHER`` differing surroundings
-    of one anchor, of 368 bytes each, are held in memory together.
+    of one anchor, of up to 336 bytes each, are held in memory together.
     """
     docs = with_place(docs.select("doc_id", "text")).select("place", F.col("doc_id").cast("long").alias("doc_id"),
                                                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
