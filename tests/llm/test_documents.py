@@ -2,12 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
 from clickflow.llm import pii
 from clickflow.llm.common import sample_texts
-from clickflow.llm.decontaminate import SHINGLE, ItemIndex, benchmark_matches, shingle_hashes
+from clickflow.llm.decontaminate import SHINGLE, ItemIndex, benchmark_matches, shingle_hashes, shingle_weights
 from clickflow.llm.language_id import identify, text_model
 from clickflow.llm.toxicity import score, train
 
@@ -47,14 +48,42 @@ def test_similar_windows_with_distant_fingerprints_are_found(spark):
     items = [words(rng, 23) for _ in range(6000)]
     edited = [item[:-2] + words(rng, 2) for item in items]  # 17 of 21 shingles in common
     bench = [(i, " ".join(item)) for i, item in enumerate(items)]
-    index = ItemIndex(bench, 23, 0.8)
+    items = spark.createDataFrame(bench, "item_id long, text string")
+    index = ItemIndex(bench, shingle_weights(items), 23, 0.8)
     marks = [int(index.window_prints(shingle_hashes(e), np.array([0]), 24 - SHINGLE)[0]) for e in edited]
     far = [i for i, mark in enumerate(marks) if 18 < (int(index.prints[i]) ^ mark).bit_count() <= 23]
     docs = spark.createDataFrame([(i, " ".join(edited[i])) for i in far], "doc_id long, text string")
-    found = benchmark_matches(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()
+    found = benchmark_matches(docs, items).collect()
     assert far and sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in far]
 
 
+def test_similarities_do_not_depend_on_the_blocks(spark):
+    """Against a comparison of every item with every window of its length, for items with wording in common."""
+    rng = random.Random(6)
+    common = words(rng, 12)
+    items = [(i, [*common[:rng.randrange(5, 13)], *words(rng, rng.randrange(8, 20))]) for i in range(60)]
+    docs = []
+    for i, item in items:
+        edited = [*item]
+        edited[rng.choice([0, 1, 2, -1, -2, -3])] = "changed"
+        docs.append((i, [*words(rng, rng.randrange(30)), *edited, *words(rng, rng.randrange(30))]))
+    shingles = lambda w: Counter(tuple(w[i:i + SHINGLE]) for i in range(len(w) - SHINGLE + 1))
+    held = Counter(s for _, item in items for s in shingles(item))
+    weigh = lambda c: sum(n * np.log1p(len(items) / max(held[s], 1)) for s, n in c.items())
+    expected = {}
+    for doc_id, text in docs:
+        for item_id, item in items:
+            windows = [text[a:a + len(item)] for a in range(max(1, len(text) - len(item) + 1))]
+            best = max(weigh(shingles(w) & shingles(item)) / weigh(shingles(w) | shingles(item)) for w in windows)
+            if best >= 0.8:
+                expected[doc_id, item_id] = round(best, 9)
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{key} long, text string")
+    for block_bytes in (8_000_000, 1_000):
+        found = benchmark_matches(frame(docs, "doc_id"), frame(items, "item_id"), block_bytes=block_bytes).collect()
+        assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+    assert 10 < len(expected) < 60
+
+
 def test_certain_spans_follow_the_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
