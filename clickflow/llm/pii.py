@@ -66,7 +66,7 @@ def certain_spans(text: str) -> list[Span]:
 # local notation, and values assigned to a word for a credential.
 CANDIDATES = {
     "email": re.compile(r"[\w.+-]{1,64}[ ]?[\[(]?\b(?:at|AT)\b[\])]?[ ]?[\w-]{1,63}(?:[ ]?[\[(]?\b(?:dot|DOT)\b[\])]?[ ]?[\w-]{2,63}){1,4}"),
-    "phone": re.compile(r"(?<![\w.+])\(?[0-9]{2,4}\)?(?:[ ./-]?[0-9]{2,7}){1,5}(?![\w])"),
+    "phone": re.compile(r"(?<![\w.+])\(?[0-9]{2,}+(?:(?:\)[ ./-]?|[ ./-])[0-9]{2,}+){0,5}+(?!\w)"),
     "secret": re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api[_-]?key|key)[\"' ]{0,2}[=:][\"' ]{0,2}(?=[^\s\"']{6})"),
 }
 value_at = re.compile(r"[^\s\"']+").match

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -101,6 +102,18 @@ def test_certain_spans_follow_the_plain_patterns():
         pii.certain_spans(long_text)
 
 
+def test_local_phone_numbers_are_candidates():
+    """The numbers are made up for the test."""
+    found = lambda text: [text[a:b] for kind, a, b in pii.candidate_spans(text) if kind == "phone"]
+    for number in ("(212) 555-0187", "(212)555-0187", "212.555.0187", "030 1234 5678", "0711/1234567", "2125550187"):
+        assert found(f"call {number}, or x{number[-4:]}") == [number]
+    assert found("room 12, 1234 people, v2125550187, 2125550187x") == []
+    start = time.process_time()
+    for piece in ("7" * 40 + " ", "7", "12 ", "(12", "12x"):
+        found(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
 def test_redaction_keeps_columns_and_clean_text(spark):
     rows = [(1, "mail jo.doe@example.org, call (212) 555-0187 now", "x", 0), (2, "nothing here, 2024-05-01", None, 5),
             (3, None, "y", None), (None, 'password="h7Gx92kQpz81"', "z", 1)]
