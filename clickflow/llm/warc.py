@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import read_columns, with_place
+from clickflow.llm.common import materialize, read_columns, with_place
 from clickflow.session import work_path
 
 BREAK = "\r\n"
@@ -39,7 +39,8 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     records = records.withColumn("payload_digest", F.sha2("html", 256)).withColumn(
         "record_id", F.format_string("urn:page:%s:%d", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "place"))
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "place", "record_id")).alias("first")
-    originals = records.where(shared).groupBy(F.col("payload_digest").alias("key")).agg(first)
+    # Written first, so that the join has plain inputs and can split a payload with very many copies.
+    originals = materialize(records.where(shared).groupBy(F.col("payload_digest").alias("key")).agg(first), "originals")
     # Payloads too small to share get keys of their own, which match nothing and spread evenly.
     key = F.when(shared, F.col("payload_digest")).otherwise(F.col("record_id"))
     original = F.coalesce(F.col("first.record_id"), F.col("record_id"))
