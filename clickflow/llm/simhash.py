@@ -133,7 +133,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     members = connected_components(links).withColumnRenamed("node", "bits").join(distinct, "bits")
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = members.join(names, "component").select("bits", "component_id")
-    named = distinct.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Written first, so that the last join has plain inputs and can split a fingerprint with very many copies.
+    named = materialize(distinct.join(linked, "bits", "left").select(
+        "bits", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
     return prints.join(named, "bits").select("id", "bits", "component_id")
 
 
