@@ -110,12 +110,13 @@ def identify(pages: DataFrame, model: np.ndarray, languages: tuple[str, ...] = L
     def grouped(level: str, rows: DataFrame, source: str, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(*[F.sum(f"{source}_{n}").alias(f"{level}_{n}") for n in names])
 
-    hosts = grouped("host", seen.where("host is not null"), "p", "host", "domain")
-    domains = grouped("domain", hosts, "host", "domain")
+    # Written first, so that the joins below have plain inputs and can split a host with very many pages.
+    hosts = materialize(grouped("host", seen.where("host is not null"), "p", "host", "domain"), "hosts")
+    domains = materialize(grouped("domain", hosts, "host", "domain"), "domains")
     overall = grouped("all", domains, "domain").first()
     share = {n: ((overall[f"all_{n}"] or 0) + 1) / (sum(overall[f"all_{m}"] or 0 for m in names) + len(names)) for n in names}
-    joined = (seen.join(hosts.drop("domain").groupBy("host").agg(*[F.sum(f"host_{n}").alias(f"host_{n}") for n in names]), "host", "left")
-              .join(domains, "domain", "left"))
+    by_host = materialize(hosts.drop("domain").groupBy("host").agg(*[F.sum(f"host_{n}").alias(f"host_{n}") for n in names]), "host-priors")
+    joined = seen.join(by_host, "host", "left").join(domains, "domain", "left")
     for source in ("declared", "suffix"):
         joined = joined.join(grouped(source, seen.where(F.col(source).isNotNull()), "p", source), source, "left")
 
