@@ -11,8 +11,9 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -70,7 +71,6 @@ CANDIDATES = {
     "secret": re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api[_-]?key|key)[\"' ]{0,2}[=:][\"' ]{0,2}(?=[^\s\"']{6})"),
 }
 value_at = re.compile(r"[^\s\"']+").match
-FEATURE_CHARS = 512  # of a candidate, what its features read
 CUES = {
     "email": re.compile(r"(?i)mail|contact|write|@"),
     "phone": re.compile(r"(?i)phone|tel|call|mobile|cell|fax|dial|reach"),
@@ -91,17 +91,53 @@ def candidate_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield "secret", m.end(), end
 
 
-def features(kind: str, text: str, start: int, end: int) -> list[float]:
-    """Format of the span and words before it."""
-    span, before, after = text[start:min(end, start + FEATURE_CHARS)], text[max(0, start - 30):start], text[end:end + 1]
-    counts, digits = Counter(span), digits_of(span)
-    groups = [len(g) for g in re.findall("[0-9]+", span)]
-    entropy = -sum(n / len(span) * math.log2(n / len(span)) for n in counts.values())
+class Shape:
+    """What a span is made of: its characters, and the lengths of its runs of digits."""
+
+    def __init__(self, span: str = ""):
+        self.chars, self.runs, self.first, self.last, self.longest = Counter(), 0, 0, 0, 0
+        self.put_before(span)
+
+    def put_before(self, part: str) -> None:
+        """Extend the span to the front by ``part``, which must not end in a digit if the span begins with one."""
+        self.chars.update(part)
+        if runs := [len(r) for r in re.findall("[0-9]+", part)]:
+            self.runs += len(runs)
+            self.first, self.last, self.longest = runs[0], self.last or runs[-1], max(self.longest, *runs)
+
+
+def features(kind: str, text: str, start: int, end: int, shape: Shape | None = None) -> list[float]:
+    """Format of the whole span and words before it; ``shape`` is that of the span, if known."""
+    shape, before, after = shape or Shape(text[start:end]), text[max(0, start - 30):start], text[end:end + 1]
+    chars, size = shape.chars, end - start
+    count = lambda belongs: sum(n for c, n in chars.items() if belongs(c))
+    entropy = -sum(n / size * math.log2(n / size) for n in chars.values())
     return [float(x) for x in (
-        KINDS.index(kind), len(span), len(digits), sum(map(str.isupper, span)), sum(map(str.islower, span)), entropy,
-        counts["-"], counts["."], counts[" "], counts["("], counts["/"], len(groups), groups[0] if groups else 0,
-        groups[-1] if groups else 0, max(groups, default=0), bool(CUES[kind].search(before)), bool(OTHER_NUMBER.search(before)),
-        after in ".,;", span[:2] in ("19", "20"), sum(c in "0123456789abcdef" for c in span) / len(span))]
+        KINDS.index(kind), size, count("0123456789".__contains__), count(str.isupper), count(str.islower), entropy,
+        chars["-"], chars["."], chars[" "], chars["("], chars["/"], shape.runs, shape.first, shape.last, shape.longest,
+        bool(CUES[kind].search(before)), bool(OTHER_NUMBER.search(before)), after in ".,;",
+        text[start:min(end, start + 2)] in ("19", "20"), count("0123456789abcdef".__contains__) / size)]
+
+
+class Places:
+    """Spans by the stretches of text they touch, so that a span meets only those near it."""
+
+    STRETCH = 256
+
+    def __init__(self, spans: list[Span]):
+        self.spans: list[Span] = []
+        self.near: dict[int, list[Span]] = defaultdict(list)
+        for span in spans:
+            self.add(span)
+
+    def add(self, span: Span) -> None:
+        self.spans.append(span)
+        for stretch in range(span[0] // self.STRETCH, span[1] // self.STRETCH + 1):
+            self.near[stretch].append(span)
+
+    def around(self, start: int, end: int) -> Iterator[Span]:
+        for stretch in range(start // self.STRETCH, end // self.STRETCH + 1):
+            yield from self.near.get(stretch, ())
 
 
 def made_examples(n: int, seed: int = 7) -> list[tuple[str, str, int, int, int]]:
@@ -149,25 +185,34 @@ class CandidateModel:
             total += weight * node
         return 1 / (1 + math.exp(-2 * total))
 
+    def judged(self, text: str) -> Iterator[tuple[float, int, int, str]]:
+        """``(probability, start, end, kind)`` of each candidate.
+
+        Those that share an end are described from the last to the first, each by what it adds to the next.
+        """
+        for (kind, end), group in groupby(candidate_spans(text), key=lambda c: (c[0], c[2])):
+            shape, following, found = Shape(), end, []
+            for _, start, _ in reversed([*group]):
+                shape.put_before(text[start:following])
+                following = start
+                found.append((self.probability(features(kind, text, start, end, shape)), start, end, kind))
+            yield from reversed(found)
+
     def spans(self, text: str) -> list[Span]:
         """Certain spans, and the accepted candidates that overlap neither those nor a likelier one.
 
         A credential is kept whole around other spans inside it, such as a run of digits like a card's.
         """
-        found, certain, secret_to = [], certain_spans(text), 0
-        for kind, start, end in candidate_spans(text):
-            if kind == "secret" and start < secret_to:
-                continue
-            p = self.probability(features(kind, text, start, end))
-            if p >= self.thresholds[kind]:
+        found, kept, secret_to = [], Places(certain_spans(text)), 0
+        for p, start, end, kind in self.judged(text):
+            if p >= self.thresholds[kind] and (kind != "secret" or start >= secret_to):
                 found.append((-p, start, end, kind))
                 secret_to = end if kind == "secret" else secret_to
-        kept = list(certain)
         for _, start, end, kind in sorted(found):
             least = 6 if kind == "secret" else end - start  # characters outside each other span
-            if all(end - start - max(0, min(b, end) - max(a, start)) >= least for a, b, _ in kept):
-                kept.append((start, end, kind))
-        return sorted(kept, key=lambda s: (s[0], KINDS.index(s[2])))
+            if all(end - start - max(0, min(b, end) - max(a, start)) >= least for a, b, _ in kept.around(start, end)):
+                kept.add((start, end, kind))
+        return sorted(kept.spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def train_candidate_model(spark: SparkSession, examples: int = 6_000, precision: float = 0.98) -> CandidateModel:

@@ -133,8 +133,35 @@ def test_long_credentials_are_redacted_to_their_end(spark):
         text = f'login with token="{value}" and go on'
         assert pii.redacted(text, model.spans(text)) == 'login with token="[SECRET]" and go on'
     inner = f"key:{'la' * 300};password={make(30)} end"
-    assert pii.redacted(inner, model.spans(inner)).endswith("password=[SECRET] end")
+    assert pii.redacted(inner, model.spans(inner)) == "key:[SECRET] end"
+    start = time.process_time()
     model.spans("key:" * 50_000)
+    model.spans("phone (212) 555-0187, " * 20_000)
+    assert time.process_time() - start < 30
+
+
+def test_nested_candidates_are_described_whole():
+    """The credentials are made up for the test."""
+    rng = random.Random(8)
+    parts = ["key:", "password=", "token='", "12", "x", "Ab9", "-", ".", "é", " ", "1999", "(", "/"]
+    seen = []
+
+    class Recorder(pii.CandidateModel):
+        def probability(self, row):
+            seen.append(row)
+            return 0.0
+
+    for _ in range(500):
+        text = "".join(rng.choices(parts, k=rng.randrange(4, 400)))
+        seen.clear()
+        found = [*Recorder([], []).judged(text)]
+        assert [(kind, start, end) for _, start, end, kind in found] == [*pii.candidate_spans(text)]
+        alone = [pii.features(kind, text, start, end) for _, start, end, kind in found]
+        assert sorted(seen) == sorted(alone)
+        for row, (_, start, end, _) in zip(alone, found):
+            span, runs = text[start:end], [len(r) for r in re.findall("[0-9]+", text[start:end])]
+            assert row[1:5] == [len(span), sum(runs), sum(map(str.isupper, span)), sum(map(str.islower, span))]
+            assert row[11:15] == ([len(runs), runs[0], runs[-1], max(runs)] if runs else [0, 0, 0, 0])
 
 
 def test_samples_hold_a_share_of_a_frequent_text(spark):
