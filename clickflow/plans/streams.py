@@ -17,8 +17,7 @@ from clickflow.plans.collector import COLLECT_BEACON_LINES_SQL
 from clickflow.plans.traffic import HITS_SQL, READ_LOG_TOPIC_SQL
 from clickflow.schemas import DAILY_METRICS
 from clickflow.session import work_path
-from clickflow.sources.tables import read_table
-from clickflow.sources.topic import read_topic_files
+from clickflow.sources.tables import read_table, stream_table
 from clickflow.streaming import collector, firsts, ingest, report
 
 ONCE = {"availableNow": True}
@@ -35,7 +34,7 @@ def _run_to_parquet(stream: DataFrame, name: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_files(spark, data_dir, "log_lines.parquet")
+    return stream_table(spark, data_dir, "log_lines")
 
 
 def stream_ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def stream_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracker requests streamed into published log lines (text) with a request index."""
     base = work_path(spark, "streams", "collector", fresh=True)
-    requests = collector.read_request_files(spark, data_dir, "beacon_requests.parquet")
+    requests = stream_table(spark, data_dir, "beacon_requests")
     text = collector.start_collector(requests, f"{base}/lines", f"{base}/checkpoint-lines", "text", ONCE)
     index = collector.start_collector(requests, f"{base}/index", f"{base}/checkpoint-index", "parquet", ONCE)
     text.awaitTermination()
@@ -90,7 +89,7 @@ def stream_collect_beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_publish_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracker requests streamed into messages of the log topic; returns the published messages."""
     base = work_path(spark, "streams", "publisher", fresh=True)
-    messages = collector.topic_messages(collector.read_request_files(spark, data_dir, "beacon_requests.parquet"))
+    messages = collector.topic_messages(stream_table(spark, data_dir, "beacon_requests"))
     collector.start_publisher(messages, f"{base}/checkpoint", "parquet", {"path": f"{base}/topic"},
                               ONCE).awaitTermination()
     return spark.read.schema(messages.schema).parquet(f"{base}/topic")
