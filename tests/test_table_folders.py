@@ -27,3 +27,7 @@ def both_ways(spark, tmp_path, query):
 
 def test_addresses_of_a_folder_of_files(spark, tmp_path):
     assert [r[0] for r in both_ways(spark, tmp_path, streams.stream_new_ips)] == ["10.0.0.0", "10.0.0.1"]
+
+
+def test_visitors_of_a_folder_of_files(spark, tmp_path):
+    assert [r[0] for r in both_ways(spark, tmp_path, streams.stream_new_visitors)] == ["0", "1", "2"]
