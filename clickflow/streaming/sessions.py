@@ -14,7 +14,7 @@ from clickflow.operators import hits as H
 from clickflow.operators.ingest import message_spans, offset_ranges
 from clickflow.operators.runs import Runs
 from clickflow.operators.sessions import SESSION_GAP_MS
-from clickflow.streaming.ingest import DEFAULT_TRIGGER
+from clickflow.streaming.ingest import start_batches
 
 HIT = "struct<sstime: bigint, kafka_partition: int, kafka_offset: bigint, url: string>"
 CHANGES = f"uvid string, session_start bigint, session_end bigint, hits bigint, first {HIT}, last {HIT}, removed boolean, batch_id bigint"
@@ -122,8 +122,7 @@ def update_sessions(batch: DataFrame, batch_id: int, store: str, gap_ms: int = S
 def start_session_table(hits: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
                         gap_ms: int = SESSION_GAP_MS) -> StreamingQuery:
     """Keep the session table in ``store`` current from a stream of hits."""
-    return (hits.writeStream.foreachBatch(lambda batch, i: update_sessions(batch, i, store, gap_ms))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    return start_batches(hits, lambda batch, i: update_sessions(batch, i, store, gap_ms), checkpoint, trigger)
 
 
 def session_table(spark: SparkSession, store: str) -> DataFrame:
