@@ -35,8 +35,16 @@ def nth_field(value: Column, index: int) -> Column:
     return F.substring_index(F.substring_index(value, "|", index + 1), "|", -1)
 
 
+def _late_field(value: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a line of ``FIELD_COUNT`` fields, found from the line's end.
+
+    The ids and the session token come last, behind long texts that need not be searched for it.
+    """
+    return F.substring_index(F.substring_index(value, "|", index - FIELD_COUNT), "|", 1)
+
+
 def _token_parts(value: Column) -> tuple[Column, Column, Column]:
-    token = nth_field(value, STAT_SS)
+    token = _late_field(value, STAT_SS)
     return (F.substring_index(token, "_", 1),
             F.substring_index(F.substring_index(token, "_", 2), "_", -1),
             F.substring_index(token, "_", -1))
@@ -56,7 +64,7 @@ def hit_columns(value: Column) -> dict[str, Column]:
     return {
         "url": F.substring_index(value, "|", 1),
         "urlname": nth_field(value, URLNAME),
-        "uvid": nth_field(value, STAT_UV),
+        "uvid": _late_field(value, STAT_UV),
         "ssid": ssid,
         "sscount": count.try_cast("int"),
         "sstime": sstime,
