@@ -19,6 +19,7 @@ from clickflow.streaming.ingest import start_batches
 HIT = "struct<sstime: bigint, kafka_partition: int, kafka_offset: bigint, url: string>"
 CHANGES = f"uvid string, session_start bigint, session_end bigint, hits bigint, first {HIT}, last {HIT}, removed boolean, batch_id bigint"
 MESSAGES = "kafka_partition int, kafka_offset bigint"
+HIT_COLUMNS = [*H.MESSAGE_ID, "uvid", "sstime", "url"]
 TIME_RANGES = 64
 
 
@@ -56,13 +57,13 @@ def merge_sessions(stored: DataFrame, pieces: DataFrame, gap_ms: int = SESSION_G
     numbered = rows.withColumn("_opens", opens.cast("int")).withColumn(
         "_session", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     session = Window.partitionBy("uvid", "_session")
-    touched = numbered.withColumns({"_touched": F.max("_new").over(session), "_start": F.min("session_start").over(session)}).where("_touched")
-    merged = (touched.groupBy("uvid", "_session")
-              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("hits").alias("hits"),
-                   F.min("first").alias("first"), F.max("last").alias("last"))
-              .drop("_session").withColumn("removed", F.lit(False)))
-    gone = touched.where(~F.col("_new") & (F.col("session_start") > F.col("_start"))).withColumn("removed", F.lit(True))
-    return merged.unionByName(gone.select(merged.columns))
+    whole = {"_touched": F.max("_new"), "_start": F.min("session_start"), "session_end": F.max("session_end"), "hits": F.sum("hits"),
+             "first": F.min("first"), "last": F.max("last")}
+    # The row that opens a session stands for all of it, so the rows are shuffled and sorted once for both kinds of change.
+    removed = ~F.col("_new") & (F.col("session_start") > F.col("_start"))
+    return (numbered.withColumns({name: value.over(session) for name, value in whole.items()})
+            .withColumn("removed", removed).where("_touched and (_opens = 1 or removed)")
+            .select("uvid", "session_start", "session_end", "hits", "first", "last", "removed"))
 
 
 def newest_sessions(changes: DataFrame) -> DataFrame:
@@ -100,12 +101,13 @@ def update_sessions(batch: DataFrame, batch_id: int, store: str, gap_ms: int = S
     # Earlier batches are committed by now and will not run again, so they can be folded.
     changes.fold(lambda rows: newest_sessions(rows).orderBy("session_end"), before=batch_id)
     messages.fold(lambda rows: rows.orderBy(*H.MESSAGE_ID), before=batch_id)
-    hits = batch.select(*H.MESSAGE_ID, "uvid", "sstime", "url").distinct().persist()
+    hits = batch.select(*HIT_COLUMNS).persist()
     try:
         known = messages.read(messages.spans(batch_id))
         if spans := message_spans(hits):
             known = known.where(offset_ranges(spans))
-        new = hits.join(known, H.MESSAGE_ID, "left_anti")
+        # Copies within the batch are merged where the join has put them, without a shuffle of their own.
+        new = hits.join(known, H.MESSAGE_ID, "left_anti").distinct()
         pieces = session_pieces(new, gap_ms).persist()
         stored = changes.read(changes.spans(batch_id))
         if ranges := time_ranges(hits):
@@ -122,7 +124,14 @@ def update_sessions(batch: DataFrame, batch_id: int, store: str, gap_ms: int = S
 def start_session_table(hits: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
                         gap_ms: int = SESSION_GAP_MS) -> StreamingQuery:
     """Keep the session table in ``store`` current from a stream of hits."""
-    return start_batches(hits, lambda batch, i: update_sessions(batch, i, store, gap_ms), checkpoint, trigger)
+    # A batch arrives with every column of the stream worked out, so the others are dropped before.
+    return start_batches(hits.select(*HIT_COLUMNS), lambda batch, i: update_sessions(batch, i, store, gap_ms), checkpoint, trigger)
+
+
+def current_sessions(spark: SparkSession, store: str, *unread: str) -> DataFrame:
+    """The sessions of all hits received so far, without the columns ``unread``."""
+    changes = Runs(spark, f"{store}/sessions", CHANGES)
+    return newest_sessions(changes.read(changes.spans()).drop(*unread)).where("not removed")
 
 
 def session_table(spark: SparkSession, store: str) -> DataFrame:
@@ -130,11 +139,10 @@ def session_table(spark: SparkSession, store: str) -> DataFrame:
 
     Read it at any time: uvid, session_start, session_end, hits, first_url, last_url.
     """
-    changes = Runs(spark, f"{store}/sessions", CHANGES)
-    return newest_sessions(changes.read(changes.spans())).where("not removed").select(
+    return current_sessions(spark, store).select(
         "uvid", "session_start", "session_end", "hits", F.col("first.url").alias("first_url"), F.col("last.url").alias("last_url"))
 
 
 def closed_sessions(spark: SparkSession, store: str) -> DataFrame:
     """One row per session once the input has ended, when no hit can change it any more."""
-    return session_table(spark, store).select("uvid", "session_start", "session_end", "hits")
+    return current_sessions(spark, store, "first", "last").select("uvid", "session_start", "session_end", "hits")

@@ -41,6 +41,22 @@ def test_table_is_current_after_every_batch(spark, tmp_path):
         assert table(spark, store) == batch_sessions(spark, seen)
 
 
+def test_merging_shuffles_the_sessions_once(spark):
+    pieces = live.session_pieces(H.valid_hits(made_up_messages(spark)))
+    stored = spark.createDataFrame(pieces.collect(), pieces.schema)
+    plan = live.merge_sessions(stored, stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(uvid") == 1, plan
+
+
+def test_batches_hold_only_what_sessions_need(spark, tmp_path, monkeypatch):
+    found = []
+    monkeypatch.setattr(live, "update_sessions", lambda batch, *_: found.append(batch.columns))
+    made_up_messages(spark).write.parquet(f"{tmp_path}/topic")
+    hits = stream_hits(read_topic_files(spark, f"{tmp_path}/topic"))
+    live.start_session_table(hits, f"{tmp_path}/store", f"{tmp_path}/ck", {"availableNow": True}).awaitTermination()
+    assert found == [["kafka_partition", "kafka_offset", "uvid", "sstime", "url"]]
+
+
 def test_late_hit_joins_two_sessions(spark, tmp_path):
     store = str(tmp_path)
     at = lambda minutes: topic(spark, [line("9", "1", 0, m * MINUTE, "1.2.3.4", url=f"u{m}") for m in minutes])
